@@ -191,3 +191,19 @@ def orphan_references(deals: DataFrame, accounts: DataFrame, users: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def late_activity_report(raw_activities: DataFrame, lag_days: int = 7) -> DataFrame:
+    """Per arrival day: rows with a valid activity date, how many arrived more than
+    ``lag_days`` after that date, and the largest lag. Raw rows, repeats included."""
+    from dealflow.functions.columns import parse_date
+
+    rows = raw_activities.select(
+        parse_date("activity_date").alias("_d"), F.to_date("_ingested_at").alias("arrival_date")
+    ).where(F.col("_d").isNotNull())
+    lag = F.datediff("arrival_date", "_d")
+    return rows.groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("arrived"),
+        F.count_if(lag > lag_days).alias("late"),
+        F.max(lag).alias("max_lag_days"),
+    )

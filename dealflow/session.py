@@ -9,13 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app: str = "dealflow", cores: int | None = None) -> SparkSession:
+def local_session(app: str = "dealflow", cores: int | None = None,
+                  extra: dict[str, str] | None = None) -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
     master = f"local[{cores}]" if cores else "local[*]"
+    builder = SparkSession.builder
+    for k, v in (extra or {}).items():
+        builder = builder.config(k, v)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(cores or 8))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -41,10 +46,8 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="dealflow-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dealflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
