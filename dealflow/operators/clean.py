@@ -31,13 +31,15 @@ def dedup_latest(df: DataFrame, key: str | Column, order: str | Column,
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _clean(raw: DataFrame, key: str, order_col: str, outputs: list[Column]) -> DataFrame:
+def _clean(raw: DataFrame, key: str, order_col: str, outputs: list[Column],
+           loaded_at: Column | None = None) -> DataFrame:
     tie_cols = list(raw.columns)
     staged = raw.withColumn("_key", X.norm_id(key)).withColumn("_order", X.parse_date(order_col))
     latest = dedup_latest(staged, "_key", "_order", tie_cols)
     # The first output is the id; taking it from the dedup key keeps the
     # key's hash partitioning visible to later joins and aggregations.
-    return latest.select(F.col("_key").alias(key), *outputs[1:], F.current_timestamp().alias("_loaded_at"))
+    stamp = F.current_timestamp() if loaded_at is None else loaded_at
+    return latest.select(F.col("_key").alias(key), *outputs[1:], stamp.alias("_loaded_at"))
 
 
 def _int(c: str, default=None) -> Column:
@@ -104,7 +106,9 @@ def clean_products(raw: DataFrame) -> DataFrame:
     ])
 
 
-def clean_opportunities(raw: DataFrame, as_of: _dt.date = config.AS_OF) -> DataFrame:
+def clean_opportunities(raw: DataFrame, as_of: _dt.date = config.AS_OF,
+                        loaded_at: Column | None = None) -> DataFrame:
+    """``loaded_at`` replaces the load time, for tables that track when each row changed."""
     cleaned = _clean(raw, "opportunity_id", "created_date", [
         _upper("opportunity_id"), _trim("opportunity_name"), _upper("account_id"),
         _upper("primary_contact_id"), _upper("owner_user_id"),
@@ -115,7 +119,7 @@ def clean_opportunities(raw: DataFrame, as_of: _dt.date = config.AS_OF) -> DataF
         _date("close_date_actual"), _int("is_won"), _trim("lost_reason"),
         _int("is_renewal", DF["is_renewal"]), _int("fiscal_year"), _trim("fiscal_quarter"),
         _int("is_open", DF["is_open"]),
-    ])
+    ], loaded_at)
     day0 = X.as_of_lit(as_of)
     return cleaned.select(
         *[c for c in cleaned.columns if c != "_loaded_at"],

@@ -236,25 +236,25 @@ PREDICTION_COLS = [
 ]
 
 
-def prediction_order(prefix: str = "") -> list:
-    """Newest first: later scored_at, higher numeric version, greater probability,
-    then the remaining columns so the pick is total."""
+def prediction_rank(prefix: str = "") -> list:
+    """Values that rank predictions, most significant first (greater is newer):
+    scored_at, numeric version, probability, then the remaining columns so the
+    rank is total."""
     def c(n):
         return F.col(prefix + n)
 
     return [
-        c("scored_at").desc_nulls_last(),
-        X.model_version_number(c("model_version")).desc_nulls_last(),
-        c("win_probability").desc_nulls_last(),
-        c("prediction_date").desc_nulls_last(),
-        c("model_version").desc_nulls_last(),
-        c("win_predicted").desc_nulls_last(),
-        c("probability_band").desc_nulls_last(),
-        c("top_positive_factors").desc_nulls_last(),
-        c("top_negative_factors").desc_nulls_last(),
+        c("scored_at"), X.model_version_number(c("model_version")), c("win_probability"),
+        c("prediction_date"), c("model_version"), c("win_predicted"), c("probability_band"),
+        c("top_positive_factors"), c("top_negative_factors"),
     ]
 
 
+def prediction_order(prefix: str = "") -> list:
+    """Newest first, NULL last, by :func:`prediction_rank`."""
+    return [v.desc_nulls_last() for v in prediction_rank(prefix)]
+
+
 def latest_predictions(history: DataFrame) -> DataFrame:
     """Newest classifier prediction per normalized deal id; exact repeats count once."""
     h = history.withColumn("opportunity_id", X.norm_id("opportunity_id"))
