@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dealflow import config
 from dealflow.operators import features as FE
 from dealflow.operators import metrics as MT
+from dealflow.operators import point_in_time as PIT
 from dealflow.operators import profile as PF
 from dealflow.operators import quality as Q
 from dealflow.operators import reports as RP
@@ -94,3 +95,10 @@ def win_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate and closed deals by division and by agent seniority."""
     i = CrmInputs(spark, data_dir)
     return RP.win_rate_by_segment(i.opportunities, i.users)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str, as_of: _dt.date = config.AS_OF) -> DataFrame:
+    """Leak-free features of every deal as known on the day it entered Negotiation."""
+    i = CrmInputs(spark, data_dir, as_of)
+    return PIT.point_in_time_features(i.opportunities, i.users, i.accounts, i.line_items, i.stage_history,
+                                      i.activities)
