@@ -112,3 +112,33 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table of ``data_dir`` with its declared schema."""
     df = spark.read.parquet(table_path(data_dir, name))
     return conform(df, RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else df
+
+
+def read_csv_extract(spark: SparkSession, path: str, name: str, infer: bool = False) -> DataFrame:
+    """One CRM extract delivered as CSV with a header, conformed to its declared schema.
+
+    Header names match the declared columns in any case and order. By default
+    every field is read as text and cast by name, so a value that does not fit
+    its type becomes NULL instead of failing the load; ``infer`` lets Spark
+    derive the types from the file instead.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    df = reader.option("inferSchema", True).csv(path) if infer else reader.csv(path)
+    return conform(df, RAW_SCHEMAS[name])
+
+
+def ingest_csv_dir(spark: SparkSession, folder: str, bronze_dir: str) -> dict[str, DataFrame]:
+    """Load every ``<table>.csv`` of ``folder`` whose name is a CRM table into a bronze
+    Parquet table of the same name, replacing an earlier load. Other files are ignored."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    present = {s.getPath().getName() for s in fs.listStatus(root)}
+    out = {}
+    for name in CRM_TABLES:
+        if f"{name}.csv" not in present:
+            continue
+        target = f"{bronze_dir.rstrip('/')}/{name}"
+        read_csv_extract(spark, f"{folder.rstrip('/')}/{name}.csv", name).write.mode("overwrite").parquet(target)
+        out[name] = spark.read.parquet(target)
+    return out

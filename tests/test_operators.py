@@ -3,6 +3,8 @@
 import datetime as dt
 import itertools
 import math
+import os
+import shutil
 import tempfile
 
 import numpy as np
@@ -166,6 +168,7 @@ def test_csv_round_trip_keeps_nulls_quotes_and_newlines(spark):
         ("2", "", None, None, None),
         ("3", None, -0.25, dt.date(2015, 12, 31), dt.datetime(2015, 12, 31, 23, 59, 59)),
         ("4", 'comma, "quotes"\nand a new line', 0.0, None, None),
+        ("5", "  blanks at both ends  ", 2.0, None, None),
     ]
     df = spark.createDataFrame(rows, schema)
     back = files.csv_roundtrip(df, tempfile.mkdtemp(prefix="csv-") + "/out")
@@ -185,3 +188,34 @@ def test_reply_parsing(spark):
     got = df.select(RP.reply_probability("r"), RP.reply_reasoning("r")).collect()
     for (p, reason), (_, wp, wr) in zip(got, replies):
         assert p == pytest.approx(wp) and reason == wr
+
+
+def test_csv_extracts_load_like_parquet(spark, small_dir):
+    from dealflow.sources.crm import ingest_csv_dir, read_raw
+
+    work = tempfile.mkdtemp(prefix="csv-in-")
+    names = ["crm_accounts", "crm_opportunities", "crm_activities"]
+    for n in names:
+        raw = read_raw(spark, small_dir, n)
+        # Upper-cased header in reversed order: columns are matched by name, not position.
+        shuffled = raw.select(*[F.col(c).alias(c.upper()) for c in reversed(raw.columns)])
+        shuffled.coalesce(1).write.option("header", True).option("escape", '"') \
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option(
+            "timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(f"{work}/parts/{n}")
+        part = [f for f in os.listdir(f"{work}/parts/{n}") if f.endswith(".csv")][0]
+        os.makedirs(f"{work}/in", exist_ok=True)
+        shutil.copy(f"{work}/parts/{n}/{part}", f"{work}/in/{n}.csv")
+    with open(f"{work}/in/notes.txt", "w") as fh:
+        fh.write("not a table")
+    loaded = ingest_csv_dir(spark, f"{work}/in", f"{work}/bronze")
+    assert sorted(loaded) == sorted(names)
+    for n in names:
+        want = read_raw(spark, small_dir, n)
+        got = loaded[n].select(*want.columns)
+        # CSV keeps NULL and empty text apart only through quoting; compare with empty text as NULL.
+        def blank_as_null(df):
+            return df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
+                               if t == "string" else F.col(c) for c, t in df.dtypes])
+        g, w = blank_as_null(got), blank_as_null(want)
+        assert g.count() == w.count()
+        assert g.exceptAll(w).count() == 0 and w.exceptAll(g).count() == 0
