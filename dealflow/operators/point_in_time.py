@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from dealflow import config
 from dealflow.functions import columns as X
 from dealflow.operators.features import category_code_columns, deal_value_log
+from dealflow.operators.rollups import minimum_guarantee_line, usage_rights_line
 
 SNAPSHOT_STAGE = "Negotiation"
 TRAILING_MONTHS = 12
@@ -129,9 +130,8 @@ def point_in_time_features(opps: DataFrame, users: DataFrame, accounts: DataFram
     lines_by = _known_by(lines, snaps, "created_date", [
         F.count(F.lit(1)).alias("line_items_before"),
         F.sum("net_amount").alias("line_net_amount_before"),
-        F.max(F.when(F.col("line_item_type").contains("Usage Rights"), 1).otherwise(0)).alias("has_usage_rights"),
-        F.max(F.when(F.col("line_item_type").rlike(r"Minimum Guarantee|\bMG\b"), 1).otherwise(0))
-        .alias("has_minimum_guarantee"),
+        F.max(F.when(usage_rights_line(F.col("line_item_type")), 1).otherwise(0)).alias("has_usage_rights"),
+        F.max(F.when(minimum_guarantee_line(F.col("line_item_type")), 1).otherwise(0)).alias("has_minimum_guarantee"),
     ])
     # Stage moves strictly before the snapshot day, so the Negotiation entry itself is not counted.
     s = snaps.select(F.col("opportunity_id").alias("_sid"), "snapshot_date")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow import config
@@ -121,6 +121,16 @@ def deal_activity_summary(acts: DataFrame, as_of: _dt.date = config.AS_OF) -> Da
     )
 
 
+def usage_rights_line(t: Column) -> Column:
+    """A line type that grants usage rights (any case)."""
+    return t.ilike("%usage rights%")
+
+
+def minimum_guarantee_line(t: Column) -> Column:
+    """A line type that carries a minimum guarantee: the phrase or ``mg`` anywhere, any case."""
+    return t.ilike("%minimum guarantee%") | t.ilike("%mg%")
+
+
 def deal_line_item_summary(lines: DataFrame) -> DataFrame:
     """Per deal with lines: counts, complexity, sums, discount stats and clause flags."""
     t = F.col("line_item_type")
@@ -131,9 +141,8 @@ def deal_line_item_summary(lines: DataFrame) -> DataFrame:
         F.sum("net_amount").alias("total_net_amount"),
         F.max("discount_applied_pct").alias("max_line_item_discount"),
         F.avg("discount_applied_pct").alias("avg_line_item_discount"),
-        F.max(F.when(t.ilike("%usage rights%"), 1).otherwise(0)).alias("has_usage_rights"),
-        F.max(F.when(t.ilike("%minimum guarantee%") | t.ilike("%mg%"), 1).otherwise(0))
-        .alias("has_minimum_guarantee"),
+        F.max(F.when(usage_rights_line(t), 1).otherwise(0)).alias("has_usage_rights"),
+        F.max(F.when(minimum_guarantee_line(t), 1).otherwise(0)).alias("has_minimum_guarantee"),
         F.sum("is_negotiated").cast("long").alias("negotiated_item_count"),
     )
     return agg.select(
