@@ -20,3 +20,9 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def empty_frame(spark, schema) -> DataFrame:
+    """An empty frame of ``schema`` planned entirely in the JVM (no Python-backed
+    partitions, so no Python workers start when it is read)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

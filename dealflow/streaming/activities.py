@@ -20,11 +20,12 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow import config
 from dealflow.functions import columns as X
+from dealflow.functions.frames import empty_frame
 from dealflow.operators.clean import clean_activities
 from dealflow.operators.rollups import deal_activity_summary
 from dealflow.sources.crm import RAW_SCHEMAS
@@ -35,9 +36,10 @@ BUCKETS = 64
 RAW_COLS = [f.name for f in RAW_SCHEMAS["crm_activities"].fields]
 
 
-def winner_order() -> list:
-    """The cleaning layer's order: latest valid date, then greatest raw values, NULL last."""
-    return [X.parse_date("activity_date").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in RAW_COLS]
+def winner_rank() -> list:
+    """The cleaning layer's ranking, most significant first (greater wins, NULL lowest):
+    the valid activity date, then the raw values in table order."""
+    return [X.parse_date("activity_date")] + [F.col(c) for c in RAW_COLS]
 
 
 def _on(left: DataFrame, keys: DataFrame, col: str, how: str) -> DataFrame:
@@ -56,8 +58,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, as_of: _dt.d
     stored_a = read_buckets(spark, by_act, touched_a, b.schema)
     ids = b.select("_aid").distinct()
     old = _on(stored_a, ids, "_aid", "left_semi")
-    w = Window.partitionBy("_aid").orderBy(*winner_order())
-    best = old.unionByName(b).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    both = old.unionByName(b)
+    # The winner per activity id is the greatest row under the cleaning order, taken as
+    # the max of a struct led by the sort values (NULL sorts lowest, as in the cleaner).
+    payload = [c for c in both.columns if c != "_aid"]
+    best = both.groupBy("_aid").agg(F.max(F.struct(
+        *[v.alias(f"_o{i}") for i, v in enumerate(winner_rank())], *[F.col(c) for c in payload])).alias("_b")
+    ).select("_aid", *[F.col("_b").getField(c).alias(c) for c in payload])
 
     snap = f"{staging}/{uuid.uuid4().hex}"
     best.drop(MARKER, BUCKET).write.parquet(f"{snap}/best")
@@ -106,6 +113,6 @@ def run_activity_summary_stream(spark: SparkSession, source: str, root: str, as_
     query.awaitTermination()
     path = f"{root}/summary"
     if not table_exists(spark, path):
-        empty = spark.createDataFrame([], RAW_SCHEMAS["crm_activities"])
+        empty = empty_frame(spark, RAW_SCHEMAS["crm_activities"])
         return deal_activity_summary(clean_activities(empty), as_of)
     return read_table(spark, path)

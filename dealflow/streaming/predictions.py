@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.functions import columns as X
+from dealflow.functions.frames import empty_frame
 from dealflow.operators.marts import PREDICTION_COLS, prediction_rank
 from dealflow.sources.crm import RAW_SCHEMAS
 from dealflow.streaming.upsert import merge_best, read_table, table_exists
@@ -43,5 +44,5 @@ def run_latest_predictions_stream(spark: SparkSession, source: str, root: str,
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if not table_exists(spark, target):
-        return spark.createDataFrame([], RAW_SCHEMAS["ml_predictions"]).withColumnRenamed("scored_at", "last_scored_at")
+        return empty_frame(spark, RAW_SCHEMAS["ml_predictions"]).withColumnRenamed("scored_at", "last_scored_at")
     return read_table(spark, target).select(*PREDICTION_COLS, F.col("scored_at").alias("last_scored_at"))
