@@ -56,25 +56,29 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, as_of: _dt.d
     b = b.withColumn(BUCKET, bucket_of("_aid", buckets)).withColumn(MARKER, F.lit(None).cast("boolean"))
     touched_a = b.select(BUCKET).distinct()
     stored_a = read_buckets(spark, by_act, touched_a, b.schema)
-    ids = b.select("_aid").distinct()
-    old = _on(stored_a, ids, "_aid", "left_semi")
-    both = old.unionByName(b)
-    # The winner per activity id is the greatest row under the cleaning order, taken as
-    # the max of a struct led by the sort values (NULL sorts lowest, as in the cleaner).
-    payload = [c for c in both.columns if c != "_aid"]
-    best = both.groupBy("_aid").agg(F.max(F.struct(
-        *[v.alias(f"_o{i}") for i, v in enumerate(winner_rank())], *[F.col(c) for c in payload])).alias("_b")
-    ).select("_aid", *[F.col("_b").getField(c).alias(c) for c in payload])
+    # One aggregation per activity id over the stored winners of the touched buckets and
+    # the batch: the winner is the greatest row under the cleaning order (max of a struct
+    # led by the sort values, NULL lowest, as in the cleaner); it also records whether the
+    # batch had the id and which deal the stored winner belonged to.
+    both = stored_a.withColumn("_src", F.lit(0)).unionByName(b.withColumn("_src", F.lit(1)))
+    payload = [c for c in b.columns if c not in ("_aid", MARKER)]
+    winners = both.groupBy("_aid").agg(
+        F.max(F.struct(*[v.alias(f"_o{i}") for i, v in enumerate(winner_rank())],
+                       *[F.col(c) for c in payload])).alias("_b"),
+        F.max("_src").alias("_new"),
+        F.max(F.when(F.col("_src") == 0, F.struct(F.col("_deal").alias("d")))).alias("_old"),
+    ).select("_aid", *[F.col("_b").getField(c).alias(c) for c in payload], "_new", "_old")
 
     snap = f"{staging}/{uuid.uuid4().hex}"
-    best.drop(MARKER, BUCKET).write.parquet(f"{snap}/best")
-    old.select("_deal").distinct().write.parquet(f"{snap}/old_deals")
-    best = spark.read.parquet(f"{snap}/best")
-    old_deals = spark.read.parquet(f"{snap}/old_deals")
-
-    content_a = _on(stored_a, ids, "_aid", "left_anti").drop(MARKER).unionByName(
-        best.withColumn(BUCKET, bucket_of("_aid", buckets)))
-    replace_buckets(spark, by_act, content_a, touched_a, staging)
+    winners.write.parquet(f"{snap}/winners")
+    winners = spark.read.parquet(f"{snap}/winners")
+    best = winners.where(F.col("_new") == 1).select(*RAW_COLS, "_aid", "_deal")
+    ids = best.select("_aid")
+    old_deals = winners.where((F.col("_new") == 1) & F.col("_old").isNotNull()).select(
+        F.col("_old.d").alias("_deal")).distinct()
+
+    # Every id of the touched buckets is in ``winners``, so they are the buckets' new content.
+    replace_buckets(spark, by_act, winners.select(*RAW_COLS, "_aid", "_deal", BUCKET), touched_a, staging)
 
     affected = old_deals.unionByName(best.select("_deal")).distinct()
     touched_d = affected.select(bucket_of("_deal", buckets).alias(BUCKET)).distinct()
