@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import bpe, chat_windows, exact_dedup, sharding, token_store, url_filter
+from dealflow.llm import bpe, chat_windows, exact_dedup, sharding, token_store, toxicity, url_filter
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
@@ -62,3 +62,16 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus written as token ids and read back, with each document's place."""
     return token_store.read_tokens(token_store.write_tokens(table(spark, data_dir, "documents"), vocabulary()))
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed quarter of the documents, whose labels are never learnt from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels outside the held-out quarter."""
+    labels = table(spark, data_dir, "labels").filter(~held_out(F.col("doc_id")))
+    return toxicity.toxicity(table(spark, data_dir, "documents"), labels).select(
+        "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
