@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import bpe, chat_windows, exact_dedup, sharding, token_store, toxicity, url_filter
+from dealflow.llm import bpe, chat_windows, decontamination, exact_dedup, sharding, token_store, toxicity, url_filter
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
@@ -75,3 +75,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.toxicity(table(spark, data_dir, "documents"), labels).select(
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, and which."""
+    return decontamination.leaked_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
