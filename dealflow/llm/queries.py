@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import bpe, chat_windows, decontamination, exact_dedup, sharding, token_store, toxicity, url_filter
+from dealflow.llm import bpe, chat_windows, decontamination, exact_dedup, ngram_join, sharding, token_store, toxicity, url_filter
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
@@ -80,3 +80,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, and which."""
     return decontamination.leaked_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of at least 0.85 between runs of four words."""
+    return ngram_join.near_duplicates(table(spark, data_dir, "documents"), n=4, part=85, whole=100)
