@@ -26,15 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.llm.components import components
-from dealflow.llm.tables import saved
+from dealflow.llm.tables import broadcast_if_small, saved
 from dealflow.llm.word_hashes import FACTOR, hash_words, mix, slices
 
 #: Cost of one entry of an inverted list, in keys of subsets.
 SCAN_COST = 8
 #: A key that occurs so often in one batch is settled there, and one of its nodes stands for it elsewhere.
 OFTEN = 64
-#: Rows up to which a table of two numbers is broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 1_000_000
 
 
 def shingles(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,8 +204,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, part: int = 80, whole: int = 10
     shared = lists.select("node").unionAll(lists.select("centre")).distinct()
     named = saved(members.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
                   .join(shared, "node", "left_semi"), "nodes")
-    chosen = F.broadcast(named) if named.count() <= BROADCAST_ROWS else named
-    texts = saved(docs.select("doc_id", "text").join(chosen, "doc_id").select("node", "text"), "node-texts")
+    texts = saved(docs.select("doc_id", "text").join(broadcast_if_small(named), "doc_id").select("node", "text"), "node-texts")
 
     best = lists.groupBy("node").agg(F.min("centre").alias("b")).select(F.col("node").alias("a"), "b")
     links = saved(_linked(best, texts, n, part, whole), "near-links")

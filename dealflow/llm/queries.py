@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import bpe, chat_windows, decontamination, exact_dedup, ngram_join, sharding, token_store, toxicity, url_filter
+from dealflow.llm import bpe, chat_windows, decontamination, exact_dedup, ngram_join, quality, sharding, token_store, toxicity, url_filter
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
@@ -85,3 +85,9 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by a Jaccard similarity of at least 0.85 between runs of four words."""
     return ngram_join.near_duplicates(table(spark, data_dir, "documents"), n=4, part=85, whole=100)
+
+
+def judged_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document kept or not by its perplexity under a model of those labelled good."""
+    good = table(spark, data_dir, "labels").filter("quality = 1")
+    return quality.judge_quality(table(spark, data_dir, "documents"), good)
