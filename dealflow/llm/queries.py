@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import bpe, chat_windows, decontamination, exact_dedup, ngram_join, quality, sharding, token_store, toxicity, url_filter
+from dealflow.llm import bpe, decontamination, exact_dedup, ngram_join, quality, sharding, token_store, toxicity, url_filter
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
@@ -35,11 +35,6 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
-def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All conversations written as training windows and read back."""
-    return chat_windows.chat_digests(table(spark, data_dir, "conversations"))
-
-
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's url allowed or blocked, by rules or the reputation of its host.
 
