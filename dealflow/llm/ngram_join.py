@@ -8,11 +8,16 @@ filed in an inverted list for each part; similar sets share one list at least.
 The size at which one way takes over is where its keys cost more than scanning
 the lists of the other.
 
+There are some parts to spare, so similar sets share several lists. Each set may
+therefore leave its longest lists, as many as it has parts to spare, and still
+meets every similar one in another: what many texts have in common, such as a
+stock passage, costs nothing.
+
 Nothing is expanded into all pairs. Equal sets are one node of the graph. In
 every list, members are compared with one centre first; only members that are
-still in different components afterwards are compared with each other, and
-only those that agree in a part of a second, independent cut as well. So no
-link that would join two components is missed.
+still in different components afterwards are compared with each other; in a long list, only
+those that agree in a part of a second, independent cut as well. So no link that
+would join two components is missed.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ from dealflow.llm.word_hashes import FACTOR, hash_words, mix, slices
 SCAN_COST = 8
 #: A key that occurs so often in one batch is settled there, and one of its nodes stands for it elsewhere.
 OFTEN = 64
+#: Lists with more members are divided by a second cut before members are compared with each other.
+LONG = 256
 
 
 def shingles(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,15 +95,17 @@ class Filing:
             low = low * 8 // 5 + 1
         return out
 
-    def keys(self, hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, cut: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of all sets, and the text that each is for. ``cut`` numbers independent cuts into parts."""
-        keys, owners = [], []
+    def keys(self, hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, cut: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of all sets, the text that each is for, and its class of sizes with the number of lists
+        that the text may leave there (``class << 32 | spare``). ``cut`` numbers independent cuts into parts."""
+        keys, owners, groups = [], [], []
         if not cut:
             total = sums(text, hashes, len(sizes))
             small = (sizes > 0) & (sizes <= self.small)
             keys.append(mix(total[small])), owners.append(np.flatnonzero(small))
             one = (small & (self._left_out(sizes) == 1))[text]
             keys.append(mix(total[text[one]] - hashes[one])), owners.append(text[one])
+            groups.append(np.zeros(len(keys[0]) + len(keys[1]), np.int64))
         for k, (low, high, most) in zip(count(1), self.classes(int(sizes.max(initial=0)))):
             # A set meets those of up to its size / similarity; the larger one's class counts.
             member = (sizes <= high) & (sizes * self.whole >= low * self.part)
@@ -110,10 +119,11 @@ class Filing:
             group = index[text[chosen]] * n_parts + (spread % np.uint64(n_parts)).astype(np.int64)
             content = sums(group, spread, int(member.sum()) * n_parts).reshape(-1, n_parts)
             # Empty parts tell nothing and aren't needed if more parts have n-grams than can differ.
-            used = (content != 0) | ((content != 0).sum(1, keepdims=True) <= most)
-            row, part = np.nonzero(used)
+            filled = (content != 0).sum(1)
+            row, part = np.nonzero((content != 0) | (filled <= most)[:, None])
             keys.append(mix(content[row, part] + mix(part.astype(np.uint64) + salt))), owners.append(np.flatnonzero(member)[row])
-        return np.concatenate(keys or [np.zeros(0, np.uint64)]), np.concatenate(owners or [np.zeros(0, np.int64)])
+            groups.append((k << 32) + np.maximum(filled - most - 1, 0)[row])
+        return tuple(np.concatenate(x or [np.zeros(0, kind)]) for x, kind in ((keys, np.uint64), (owners, np.int64), (groups, np.int64)))
 
 
 def longs(values: np.ndarray) -> pa.Array:
@@ -134,32 +144,36 @@ def _members(docs: DataFrame, n: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_shingles long, node long")
 
 
-def _filed(texts: DataFrame, n: int, filing: Filing, cut: int = 0) -> DataFrame:
-    """Entries (key, node) of inverted lists for ``texts`` (text). Where a key is frequent in a batch, its
-    nodes get the first of them as ``centre`` at once, and only that one is filed under the key for all."""
+def _filed(texts: DataFrame, n: int, filing: Filing) -> DataFrame:
+    """Entries (key, node, class) of inverted lists for ``texts`` (text), each list spread by itself.
+
+    Where a key is frequent in a batch, its nodes get the first of them as
+    ``centre`` at once and are spread one by one; only the first stays with the key.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, nodes = [], []
+            found = []
             for _, some in slices(batch["text"]):
                 hashes, text = shingles(some, n)
                 sizes = np.bincount(text, minlength=len(some))
                 node = mix(sums(text, hashes, len(some)))
-                key, owner = filing.keys(hashes, text, sizes, cut)
-                keys.append(key), nodes.append(node[owner])
-            key, node = np.concatenate(keys), np.concatenate(nodes).view(np.int64)
+                key, owner, group = filing.keys(hashes, text, sizes)
+                found.append((key, node[owner].view(np.int64), group))
+            key, node, group = map(np.concatenate, zip(*found, strict=True)) if found else [np.zeros(0, np.uint64)] * 3
             order = np.lexsort((node, key))
-            key, node = key[order], node[order]
+            key, node, group = key[order], node[order], group[order]
             new = np.ones(len(key), bool)
             new[1:] = (key[1:] != key[:-1]) | (node[1:] != node[:-1])
-            key, node = key[new], node[new]
+            key, node, group = key[new], node[new], group[new]
             starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
             lengths = np.diff([*starts, len(key)])
-            first = np.repeat(starts, lengths)
-            settled = (np.repeat(lengths, lengths) >= OFTEN) & (np.arange(len(key)) != first)
-            spread = np.where(settled, mix(key + node.view(np.uint64)), key)
-            yield pa.RecordBatch.from_arrays([longs(spread), longs(key), longs(node), pa.array(node[first], mask=~settled)],
-                                             names=["spread", "key", "node", "centre"])
-    return texts.select("text").mapInArrow(run, "spread long, key long, node long, centre long")
+            first, often = np.repeat(starts, lengths), np.repeat(lengths, lengths) >= OFTEN
+            alone = often & (np.arange(len(key)) != first)
+            yield pa.RecordBatch.from_arrays([
+                longs(np.where(alone, mix(key + node.view(np.uint64)), key)), pa.array(key.view(np.int64), mask=~alone),
+                longs(node), pa.array(node[first], mask=~often), longs(group),
+            ], names=["spread", "key", "node", "centre", "group"])
+    return texts.select("text").mapInArrow(run, "spread long, key long, node long, centre long, group long")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, n: int, part: int, whole: int) -> DataFrame:
@@ -197,27 +211,37 @@ def near_duplicates(docs: DataFrame, n: int = 5, part: int = 80, whole: int = 10
     filing = Filing(part, whole)
     members = saved(_members(docs, n), "shingle-sets")
     alike = Window.partitionBy("spread")
-    lists = saved(_filed(docs, n, filing).withColumn("centre", F.coalesce("centre", F.min("node").over(alike)))
-                  .filter("node != centre").select("key", "node", "centre"), "inverted-lists")
+    first = F.min("node").over(alike)
+    shared = _filed(docs, n, filing).withColumn("first", first).withColumn("last", F.max("node").over(alike)).filter(
+        "centre IS NOT NULL OR first != last")
+    entries = saved(shared.select(F.coalesce("key", "spread").alias("key"), "node", "group"), "inverted-lists")
+    longest = Window.partitionBy("node", F.shiftright("group", 32)).orderBy(F.desc("length"), "key")
+    lengths = saved(entries.groupBy("key").agg(F.count("*").alias("length")), "list-lengths")
+    entries = entries.join(lengths, "key").withColumn("nth", F.row_number().over(longest)).filter(
+        F.col("nth") > F.col("group").bitwiseAND((1 << 32) - 1)).select("key", "node")
+    lists = saved(entries, "short-lists")
+    centres = saved(lists.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
+                    .filter("centre != last").select("key", "centre"), "list-centres")
+    lists = lists.join(centres, "key")
 
     # One document for each node that shares a list with another.
-    shared = lists.select("node").unionAll(lists.select("centre")).distinct()
     named = saved(members.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-                  .join(shared, "node", "left_semi"), "nodes")
+                  .join(lists.select("node").distinct(), "node", "left_semi"), "nodes")
     texts = saved(docs.select("doc_id", "text").join(broadcast_if_small(named), "doc_id").select("node", "text"), "node-texts")
 
-    best = lists.groupBy("node").agg(F.min("centre").alias("b")).select(F.col("node").alias("a"), "b")
+    best = lists.filter("node != centre").groupBy("node").agg(F.min("centre").alias("b")).select(F.col("node").alias("a"), "b")
     links = saved(_linked(best, texts, n, part, whole), "near-links")
     roots = saved(components(links), "near-groups")
 
     # What is still apart although it shares a list.
-    entries = lists.select("key", "node").unionAll(lists.select("key", F.col("centre").alias("node"))).distinct()
-    rooted = entries.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("key")
-    left = saved(rooted.join(apart, "key", "left_semi"), "lists-apart")
-    second = _filed_again(texts.join(left.select("node").distinct(), "node", "left_semi"), n, filing)
-    finer = left.join(second, "node").select(F.xxhash64("key", "cut").alias("key"), "node", "root")
-    one, other = (finer.select("key", F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
+    rooted = lists.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("length"))
+    left = saved(rooted.join(apart.filter("low != high").select("key", "length"), "key"), "lists-apart")
+    long = left.filter(F.col("length") > LONG)
+    second = _filed_again(texts.join(long.select("node").distinct(), "node", "left_semi"), n, filing)
+    finer = long.join(second, "node").select(F.xxhash64("key", "cut").alias("key"), "node", "root")
+    left = left.filter(F.col("length") <= LONG).select("key", "node", "root").unionAll(finer)
+    one, other = (left.select("key", F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
     rest = saved(one.join(other, "key").filter("root_a < root_b").select("a", "b").distinct(), "pairs-apart")
     more = saved(_linked(rest, texts, n, part, whole), "near-links")
     groups = components(links.unionAll(more))
@@ -234,7 +258,7 @@ def _filed_again(texts: DataFrame, n: int, filing: Filing) -> DataFrame:
             for first, some in slices(batch["text"]):
                 hashes, text = shingles(some, n)
                 sizes = np.bincount(text, minlength=len(some))
-                key, owner = filing.keys(hashes, text, sizes, 1)
+                key, owner, _ = filing.keys(hashes, text, sizes, 1)
                 small = np.flatnonzero(sizes <= filing.small)
                 owner = np.concatenate([owner, small])
                 yield pa.RecordBatch.from_arrays(
