@@ -27,7 +27,8 @@ def approx_division_median_days(opps: DataFrame) -> DataFrame:
 
 def approx_engaged_accounts(acts: DataFrame, opps: DataFrame) -> DataFrame:
     deals = opps.select(F.col("opportunity_id").alias("_oid"), "account_id")
-    j = acts.select("opportunity_id", "activity_date").join(deals, F.col("opportunity_id") == F.col("_oid"))
+    dated = acts.select("opportunity_id", "activity_date").where(F.col("activity_date").isNotNull())
+    j = dated.join(deals, F.col("opportunity_id") == F.col("_oid"))
     return j.groupBy(F.trunc("activity_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("activities"),
         F.approx_count_distinct("account_id", DISTINCT_RSD).alias("approx_accounts"),

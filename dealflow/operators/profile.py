@@ -155,7 +155,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     r = F.when((vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
     return sums.select(
         names[F.col("i")].alias("feature_a"), names[F.col("j")].alias("feature_b"),
-        F.col("n").cast("long").alias("n"), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"),
+        F.col("n").cast("long").alias("n"), F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r"),
     )
 
 

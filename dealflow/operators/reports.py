@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dealflow import config
 from dealflow.functions import columns as X
-from dealflow.functions.frames import attach_row, union_all
+from dealflow.functions.frames import attach_row
 
 def is_closed():
     return F.col("is_won").isNotNull()
@@ -149,7 +149,7 @@ def stage_funnel(history: DataFrame, opps: DataFrame) -> DataFrame:
         per_deal.join(amounts, per_deal["opportunity_id"] == amounts["_oid"], "left")
         .groupBy("stage").agg(
             F.sum("_n").cast("long").alias("transitions"),
-            F.count(F.lit(1)).alias("deals"),
+            F.count("opportunity_id").alias("deals"),  # a transition without a deal is no deal
             F.sum("amount").alias("value"),
         )
     )
@@ -232,6 +232,7 @@ def agent_workload(opps: DataFrame, overload: int = config.OVERLOAD_OPEN_DEALS,
 
 
 def top_clients(opps: DataFrame, accounts: DataFrame, n: int = 20) -> DataFrame:
+    opps = opps.where(F.col("account_id").isNotNull())  # deals without an account are no client's
     value = opps.where(is_won_deal() & F.col("amount").isNotNull()).groupBy("account_id").agg(
         F.sum("amount").alias("lifetime_value"), F.count(F.lit(1)).alias("_wn"),
     )
@@ -466,20 +467,20 @@ def probability_history(predictions: DataFrame, history: DataFrame) -> DataFrame
     p = preds.select(
         "opportunity_id", F.col("prediction_date").alias("_d"), F.lit(1).alias("_kind"),
         F.lit(None).cast("int").alias("_so"), F.lit(None).cast("string").alias("_sid"),
-        F.lit(None).cast("string").alias("_stage"),
+        F.lit(None).cast("struct<stage:string>").alias("_stage"),
         "scored_at", "model_version", "prediction_date", "win_probability",
     )
     t = history.where(F.col("stage_entered_date").isNotNull()).select(
         "opportunity_id", F.col("stage_entered_date").alias("_d"), F.lit(0).alias("_kind"),
         F.col("stage_order").alias("_so"), F.col("stage_history_id").alias("_sid"),
-        F.col("to_stage").alias("_stage"),
+        F.struct(F.col("to_stage").alias("stage")).alias("_stage"),  # the latest counts even if its stage is NULL
         F.lit(None).cast("timestamp_ntz").alias("scored_at"), F.lit(None).cast("string").alias("model_version"),
         F.lit(None).cast("date").alias("prediction_date"), F.lit(None).cast("double").alias("win_probability"),
     )
     events = p.unionByName(t)
     asof = Window.partitionBy("opportunity_id").orderBy("_d", "_kind", "_so", "_sid").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    staged = events.withColumn("stage", F.last("_stage", ignorenulls=True).over(asof)).where(F.col("_kind") == 1)
+    staged = events.withColumn("stage", F.last("_stage", ignorenulls=True).over(asof)["stage"]).where(F.col("_kind") == 1)
     runs = Window.partitionBy("opportunity_id").orderBy(
         "scored_at", X.model_version_number(F.col("model_version")), "model_version", "win_probability")
     prev = F.lag("win_probability").over(runs)
@@ -487,7 +488,3 @@ def probability_history(predictions: DataFrame, history: DataFrame) -> DataFrame
         "opportunity_id", "scored_at", "model_version", "prediction_date", "stage", "win_probability",
         prev.alias("previous_probability"), (F.col("win_probability") - prev).alias("probability_change"),
     )
-
-
-def union_reports(frames: list[DataFrame]) -> DataFrame:
-    return union_all(frames)

@@ -25,7 +25,8 @@ from dealflow.plans import featureset
 from dealflow.plans.evaluation import scoring_summary_of
 from dealflow.plans.inputs import CrmInputs
 from dealflow.session import run_folder, store_folder
-from dealflow.sources.files import append_history, csv_roundtrip
+from dealflow.sources.crm import CRM_TABLES, table_path
+from dealflow.sources.files import append_history, csv_roundtrip, files_version
 
 FEATURES = config.FEATURE_COLS
 
@@ -35,8 +36,13 @@ def registry(spark: SparkSession, data_dir: str) -> str:
 
 
 def feature_table(spark: SparkSession, data_dir: str, as_of: _dt.date = config.AS_OF) -> DataFrame:
-    """The written feature table of this data folder, built when absent."""
-    path = f"{store_folder(spark, 'features', data_dir)}/ml_deal_features"
+    """The written feature table of this data folder as it is now.
+
+    The folder is named for the raw files' version and ``as_of``, so a change to
+    any of them builds the features anew, while the jobs of one run share them.
+    """
+    version = files_version(spark, [table_path(data_dir, name) for name in CRM_TABLES])
+    path = f"{store_folder(spark, 'features', data_dir)}/{as_of}-{version}"
     fs, p = MD.hadoop_fs(spark, f"{path}/_SUCCESS")
     if not fs.exists(p):
         featureset.build_deal_features(spark, data_dir, as_of, features_dir=path)
@@ -149,7 +155,7 @@ def score_deals(spark: SparkSession, model, model_path: str, meta: DataFrame, ve
     j = scored.join(shap, scored["opportunity_id"] == shap["_sid"], "left")
     j = attach_row(j, meta.select("threshold"))
     p = F.col("win_probability")
-    run_time = F.date_trunc("second", F.current_timestamp()).cast("timestamp_ntz")
+    run_time = F.date_trunc("second", F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())).cast("timestamp_ntz")
     return j.select(
         "opportunity_id",
         X.as_of_lit(as_of).alias("prediction_date"),
@@ -168,12 +174,16 @@ def history_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def score_open_deals(spark: SparkSession, data_dir: str, as_of: _dt.date = config.AS_OF,
-                     train_if_missing: bool = True) -> DataFrame:
+                     train_if_missing: bool = False) -> DataFrame:
     """Score every open deal with the latest model, append the run to the history,
-    export it as CSV and write its band summary; returns the run's rows."""
+    export it as CSV and write its band summary; returns the run's rows.
+
+    Fails if no model or no threshold is saved, unless ``train_if_missing``."""
     reg = registry(spark, data_dir)
     if train_if_missing and not MD.list_versions(spark, reg):
         train_and_register(spark, data_dir, as_of)
+    if not MD.list_versions(spark, reg):
+        raise ValueError(f"no model is saved for {data_dir}; train one first")
     version, model, meta = MD.latest_version(spark, reg)
     if meta.where(F.col("threshold").isNotNull()).isEmpty():
         raise ValueError(f"model v{version} has no saved threshold")
@@ -188,6 +198,11 @@ def score_open_deals(spark: SparkSession, data_dir: str, as_of: _dt.date = confi
     return written
 
 
+def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every open deal, after training a model if none is saved yet."""
+    return score_open_deals(spark, data_dir, train_if_missing=True)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, as_of: _dt.date = config.AS_OF) -> DataFrame:
     """The daily run: ingest, clean, build marts and features, score open deals,
     append predictions and publish the deal fact with each deal's latest score."""
@@ -196,7 +211,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: _dt.date = config.A
     silver.ingest_raw_crm(spark, data_dir).collect()
     silver.build_silver_layer(spark, data_dir, as_of).collect()
     gold.build_star_schema(spark, data_dir, as_of).collect()
-    score_open_deals(spark, data_dir, as_of)
+    score_open_deals(spark, data_dir, as_of, train_if_missing=True)
     i = CrmInputs(spark, data_dir, as_of)
     history = i.ml_history.unionByName(spark.read.parquet(history_path(spark, data_dir)).select(*PREDICTION_SCHEMA_COLS))
     fact = spark.read.parquet(f"{store_folder(spark, 'gold', data_dir)}/fact_opportunities")

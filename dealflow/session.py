@@ -60,5 +60,6 @@ def store_folder(spark: SparkSession, name: str, data_dir: str) -> str:
 
     It is keyed by the input folder so two data sets never share a registry.
     """
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex[:12]
+    where = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, where).hex[:12]
     return f"{shared_root(spark)}/dealflow/{name}/{tag}"

@@ -7,7 +7,7 @@ loads the same way. Nothing is cleaned here; that is the silver layer's job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,10 +86,20 @@ CRM_TABLES = [
 ]
 
 
+def _fit(column: Column, kind: T.DataType) -> Column:
+    """The value in the declared type, or NULL if it does not fit. Whole numbers may be
+    written with a zero fraction, as tools that know only one number type do."""
+    if isinstance(kind, T.IntegralType):
+        number = column.try_cast("double")
+        return F.coalesce(column.try_cast(kind), F.when(number == F.floor(number), number.try_cast(kind)))
+    return column.try_cast(kind)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns by case-insensitive name and cast them.
 
-    Columns the source lacks become NULL; extra source columns are dropped.
+    Columns the source lacks and values that do not fit become NULL; extra source
+    columns are dropped.
     """
     by_lower = {c.lower(): c for c in df.columns}
     cols = []
@@ -100,7 +110,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         elif df.schema[src].dataType == f.dataType:
             cols.append(F.col(f"`{src}`").alias(f.name))
         else:
-            cols.append(F.col(f"`{src}`").cast(f.dataType).alias(f.name))
+            cols.append(_fit(F.col(f"`{src}`"), f.dataType).alias(f.name))
     return df.select(*cols)
 
 
@@ -114,15 +124,17 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(df, RAW_SCHEMAS[name]) if name in RAW_SCHEMAS else df
 
 
-def read_csv_extract(spark: SparkSession, path: str, name: str, infer: bool = False) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, name: str, infer: bool = False,
+                     multi_line: bool = True) -> DataFrame:
     """One CRM extract delivered as CSV with a header, conformed to its declared schema.
 
     Header names match the declared columns in any case and order. By default
     every field is read as text and cast by name, so a value that does not fit
     its type becomes NULL instead of failing the load; ``infer`` lets Spark
-    derive the types from the file instead.
+    derive the types from the file instead. Without line breaks inside fields,
+    ``multi_line=False`` lets several tasks read one file.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
     df = reader.option("inferSchema", True).csv(path) if infer else reader.csv(path)
     return conform(df, RAW_SCHEMAS[name])
 

@@ -77,9 +77,6 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, as_of: _dt.d
     old_deals = winners.where((F.col("_new") == 1) & F.col("_old").isNotNull()).select(
         F.col("_old.d").alias("_deal")).distinct()
 
-    # Every id of the touched buckets is in ``winners``, so they are the buckets' new content.
-    replace_buckets(spark, by_act, winners.select(*RAW_COLS, "_aid", "_deal", BUCKET), touched_a, staging)
-
     affected = old_deals.unionByName(best.select("_deal")).distinct()
     touched_d = affected.select(bucket_of("_deal", buckets).alias(BUCKET)).distinct()
     deal_schema = best.withColumn(BUCKET, F.lit(0)).withColumn(MARKER, F.lit(None).cast("boolean")).schema
@@ -99,6 +96,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, as_of: _dt.d
     content_s = _on(stored_s, gone, "opportunity_id", "left_anti").drop(MARKER).unionByName(fresh)
     replace_buckets(spark, summary, content_s, touched_d, staging)
 
+    # Last, because it tells which deal an activity belonged to before: after a stop, the
+    # replayed batch must still find that deal. Every id of the touched buckets is in
+    # ``winners``, so they are the buckets' new content.
+    replace_buckets(spark, by_act, winners.select(*RAW_COLS, "_aid", "_deal", BUCKET), touched_a, staging)
+
 
 def run_activity_summary_stream(spark: SparkSession, source: str, root: str, as_of: _dt.date = config.AS_OF,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
