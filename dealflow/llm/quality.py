@@ -119,20 +119,23 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     return docs.select("doc_id", "lang", "text").mapInArrow(run, f"doc_id {kind}, lang string, perplexity double")
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, slack: float = 1.1) -> DataFrame:
     """Keep the documents of ``docs`` (doc_id, lang, text) that read like trusted text.
 
-    ``trusted_ids`` (doc_id) names the trusted documents; the model counts all of
-    them. A language's limit is the ``quantile`` of its trusted documents'
-    perplexities. Null is a language. Documents of a language without trusted
+    ``trusted_ids`` (doc_id) names the trusted documents. A hash of doc_id sets a
+    fifth of them apart: the model counts the others, and a language's limit is the
+    ``quantile`` of the perplexities of those it has not seen, times ``slack``,
+    since clean text beyond the quantile reads only a little worse. Null is a language. Documents of a language without trusted
     text are kept, as are null and empty texts, which have no perplexity. Rows
     that repeat a doc_id are judged one by one. Returns doc_id, lang,
     perplexity, limit and kept.
     """
-    ids = broadcast_if_small(saved(trusted_ids.select("doc_id").distinct(), "trusted"))
-    scored = saved(perplexities(docs, docs.join(ids, "doc_id", "left_semi")), "perplexities")
+    trusted = saved(trusted_ids.select("doc_id").distinct(), "trusted")
+    apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    counted = broadcast_if_small(trusted.filter(~apart))
+    scored = saved(perplexities(docs, docs.join(counted, "doc_id", "left_semi")), "perplexities")
     # One row for each language.
-    limits = scored.join(ids, "doc_id").groupBy(F.col("lang").alias("of")).agg(
-        F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("limit"))
+    limits = scored.join(trusted.filter(apart), "doc_id").groupBy(F.col("lang").alias("of")).agg(
+        (slack * F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))).alias("limit"))
     return scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "lang", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("kept"))
