@@ -14,10 +14,13 @@ meets every similar one in another: what many texts have in common, such as a
 stock passage, costs nothing.
 
 Nothing is expanded into all pairs. Equal sets are one node of the graph. In
-every list, members are compared with one centre first; only members that are
-still in different components afterwards are compared with each other; in a long list, only
-those that agree in a part of a second, independent cut as well. So no link that
-would join two components is missed.
+every list, members are compared with one centre first, the member that shares
+most lists with others: among many versions of one text it is close to the text
+that all of them come from. Only members that are still in different components
+afterwards are compared with each other. In a long list, those are compared only if
+they share one of their rarest n-grams: similar sets lack few of each other's, so
+versions with more changes of their own than that meet nobody. So no link that would
+join two components is missed.
 """
 
 from __future__ import annotations
@@ -38,8 +41,10 @@ from dealflow.llm.word_hashes import FACTOR, hash_words, mix, slices
 SCAN_COST = 8
 #: A key that occurs so often in one batch is settled there, and one of its nodes stands for it elsewhere.
 OFTEN = 64
-#: Lists with more members are divided by a second cut before members are compared with each other.
-LONG = 256
+#: In lists with more members, only those that share a rare n-gram are compared with each other.
+LONG = 32
+#: Counters by which n-grams are ordered from rare to frequent; n-grams that share one only cost time.
+COUNTERS = 1 << 20
 
 
 def shingles(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,17 +100,14 @@ class Filing:
             low = low * 8 // 5 + 1
         return out
 
-    def keys(self, hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, cut: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def keys(self, hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Keys of all sets, the text that each is for, and its class of sizes with the number of lists
-        that the text may leave there (``class << 32 | spare``). ``cut`` numbers independent cuts into parts."""
-        keys, owners, groups = [], [], []
-        if not cut:
-            total = sums(text, hashes, len(sizes))
-            small = (sizes > 0) & (sizes <= self.small)
-            keys.append(mix(total[small])), owners.append(np.flatnonzero(small))
-            one = (small & (self._left_out(sizes) == 1))[text]
-            keys.append(mix(total[text[one]] - hashes[one])), owners.append(text[one])
-            groups.append(np.zeros(len(keys[0]) + len(keys[1]), np.int64))
+        that the text may leave there (``class << 32 | spare``)."""
+        total = sums(text, hashes, len(sizes))
+        small = (sizes > 0) & (sizes <= self.small)
+        one = (small & (self._left_out(sizes) == 1))[text]
+        keys, owners = [mix(total[small]), mix(total[text[one]] - hashes[one])], [np.flatnonzero(small), text[one]]
+        groups = [np.zeros(len(keys[0]) + len(keys[1]), np.int64)]
         for k, (low, high, most) in zip(count(1), self.classes(int(sizes.max(initial=0)))):
             # A set meets those of up to its size / similarity; the larger one's class counts.
             member = (sizes <= high) & (sizes * self.whole >= low * self.part)
@@ -114,7 +116,7 @@ class Filing:
             n_parts = (most + 1) * 5 // 4 + 1
             index = np.cumsum(member) - 1
             chosen = member[text]
-            salt = np.uint64((k + 1000 * cut) * FACTOR & (1 << 64) - 1)
+            salt = np.uint64(k * FACTOR & (1 << 64) - 1)
             spread = mix(hashes[chosen] + salt)
             group = index[text[chosen]] * n_parts + (spread % np.uint64(n_parts)).astype(np.int64)
             content = sums(group, spread, int(member.sum()) * n_parts).reshape(-1, n_parts)
@@ -216,12 +218,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, part: int = 80, whole: int = 10
         "centre IS NOT NULL OR first != last")
     entries = saved(shared.select(F.coalesce("key", "spread").alias("key"), "node", "group"), "inverted-lists")
     longest = Window.partitionBy("node", F.shiftright("group", 32)).orderBy(F.desc("length"), "key")
+    company = F.sum("length").over(Window.partitionBy("node"))
     lengths = saved(entries.groupBy("key").agg(F.count("*").alias("length")), "list-lengths")
-    entries = entries.join(lengths, "key").withColumn("nth", F.row_number().over(longest)).filter(
-        F.col("nth") > F.col("group").bitwiseAND((1 << 32) - 1)).select("key", "node")
+    entries = entries.join(lengths, "key").withColumn("company", company).withColumn("nth", F.row_number().over(longest)).filter(
+        F.col("nth") > F.col("group").bitwiseAND((1 << 32) - 1)).select("key", "node", "company")
     lists = saved(entries, "short-lists")
-    centres = saved(lists.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-                    .filter("centre != last").select("key", "centre"), "list-centres")
+    centres = saved(lists.groupBy("key").agg(F.max(F.struct("company", "node")).alias("centre"), F.min("node").alias("first"), F.max("node").alias("last"))
+                    .filter("first != last").select("key", "centre"), "list-centres")
     lists = lists.join(centres, "key")
 
     # One document for each node that shares a list with another.
@@ -229,7 +232,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, part: int = 80, whole: int = 10
                   .join(lists.select("node").distinct(), "node", "left_semi"), "nodes")
     texts = saved(docs.select("doc_id", "text").join(broadcast_if_small(named), "doc_id").select("node", "text"), "node-texts")
 
-    best = lists.filter("node != centre").groupBy("node").agg(F.min("centre").alias("b")).select(F.col("node").alias("a"), "b")
+    best = lists.filter("node != centre.node").groupBy("node").agg(F.max("centre").alias("b")).select(F.col("node").alias("a"), F.col("b.node").alias("b"))
     links = saved(_linked(best, texts, n, part, whole), "near-links")
     roots = saved(components(links), "near-groups")
 
@@ -237,12 +240,18 @@ def near_duplicates(docs: DataFrame, n: int = 5, part: int = 80, whole: int = 10
     rooted = lists.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("length"))
     left = saved(rooted.join(apart.filter("low != high").select("key", "length"), "key"), "lists-apart")
-    long = left.filter(F.col("length") > LONG)
-    second = _filed_again(texts.join(long.select("node").distinct(), "node", "left_semi"), n, filing)
-    finer = long.join(second, "node").select(F.xxhash64("key", "cut").alias("key"), "node", "root")
-    left = left.filter(F.col("length") <= LONG).select("key", "node", "root").unionAll(finer)
-    one, other = (left.select("key", F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-    rest = saved(one.join(other, "key").filter("root_a < root_b").select("a", "b").distinct(), "pairs-apart")
+    crowd = saved(left.filter(F.col("length") > LONG).select("node", "root").distinct(), "crowd")
+    rare = _rarest(texts.join(crowd, "node"), n, part, whole)
+    alone = rare.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low = high")
+    rare = saved(rare.join(alone, "gram", "left_anti"), "rare-grams")
+    a, b = (rare.select("gram", *(F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "size", "after"))) for x in "ab")
+    # The first n-gram that two sets share bounds how many they can share in all.
+    enough = f"least(after_a, after_b) * {whole + part} >= (size_a + size_b) * {part}"
+    rarely = a.join(b, "gram").filter("root_a < root_b").filter(enough)
+    left = left.filter(F.col("length") <= LONG).select("key", "node", "root")
+    one, other = (left.select("key", F.col("node").alias(f"node_{x}"), F.col("root").alias(f"root_{x}")) for x in "ab")
+    rest = one.join(other, "key").filter("root_a < root_b").select("node_a", "node_b").unionAll(rarely.select("node_a", "node_b"))
+    rest = saved(rest.distinct().toDF("a", "b"), "pairs-apart")
     more = saved(_linked(rest, texts, n, part, whole), "near-links")
     groups = components(links.unionAll(more))
 
@@ -251,20 +260,40 @@ def near_duplicates(docs: DataFrame, n: int = 5, part: int = 80, whole: int = 10
     return grouped.join(names, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _filed_again(texts: DataFrame, n: int, filing: Filing) -> DataFrame:
-    """Keys of a second cut for ``texts`` (node, text), as (node, cut); small sets need none and get 0."""
+def _rarest(texts: DataFrame, n: int, part: int, whole: int) -> DataFrame:
+    """The rarest n-grams of ``texts`` (node, text, root), as many as similar sets must share one of.
+
+    Returns gram, node, root, size (of the whole set) and after, the number of
+    n-grams from this one on in the order from rare to frequent.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, some in slices(batch["text"]):
+                np.add.at(counts, (shingles(some, n)[0] % np.uint64(COUNTERS)).astype(np.int64), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "times"])
+
+    # At most COUNTERS rows, whatever the size of the corpus.
+    found = texts.select("text").mapInArrow(counted, "counter long, times long").groupBy("counter").agg(
+        F.sum("times").alias("times")).filter("times > 1").toArrow()
+    frequent = np.zeros(COUNTERS, np.uint8)
+    frequent[found["counter"].to_numpy()] = np.log2(found["times"].to_numpy()) * 4
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, some in slices(batch["text"]):
                 hashes, text = shingles(some, n)
-                sizes = np.bincount(text, minlength=len(some))
-                key, owner, _ = filing.keys(hashes, text, sizes, 1)
-                small = np.flatnonzero(sizes <= filing.small)
-                owner = np.concatenate([owner, small])
+                order = np.lexsort((hashes, frequent[(hashes % np.uint64(COUNTERS)).astype(np.int64)], text))
+                hashes, sizes = hashes[order], np.bincount(text, minlength=len(some))
+                nth = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
+                # A similar set has at least part / whole of this one, so it may lack so many.
+                keep = nth <= (sizes * (whole - part) // whole)[text]
+                owner = pa.array(first + text[keep])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["node"].slice(first, len(some)).take(pa.array(owner)), longs(np.concatenate([key, np.zeros(len(small), np.uint64)]))],
-                    names=["node", "cut"])
-    return texts.select("node", "text").mapInArrow(run, "node long, cut long")
+                    [longs(hashes[keep]), batch["node"].take(owner), batch["root"].take(owner), longs(sizes[text[keep]]), longs((sizes[text] - nth)[keep])],
+                    names=["gram", "node", "root", "size", "after"])
+    return saved(texts.select("node", "text", "root").mapInArrow(run, "gram long, node long, root long, size long, after long"), "rarest-grams")
 
 
 def without_near_duplicates(docs: DataFrame, n: int = 5, part: int = 80, whole: int = 100) -> DataFrame:

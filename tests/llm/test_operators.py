@@ -53,8 +53,9 @@ def test_exact_copies(spark):
     assert exact_dedup.exact_copies(rows(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize(("n", "part"), [(4, 85), (5, 80), (1, 60)])
-def test_near_duplicates(spark, n, part):
+@pytest.mark.parametrize(("n", "part", "long"), [(4, 85, 32), (4, 85, 1), (5, 80, 1), (1, 60, 32), (1, 60, 1)])
+def test_near_duplicates(spark, monkeypatch, n, part, long):
+    monkeypatch.setattr(ngram_join, "LONG", long)
     texts = ODD[:9] + random_texts()
     sets = []
     for t in texts:
