@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow import config
 from dealflow.operators import reports as RP
+from dealflow.operators import slicing
 from dealflow.plans.inputs import CrmInputs
 
 
@@ -155,3 +157,32 @@ def probability_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's classifier probability run by run, with its stage at each run."""
     i = CrmInputs(spark, data_dir)
     return RP.probability_history(i.ml_history, i.stage_history)
+
+
+def star_slice(spark: SparkSession, data_dir: str,
+               slices: Sequence[str] = ("account_tier", "agent_division", "created_quarter"),
+               filters: Mapping[str, Sequence] | None = None) -> DataFrame:
+    """Deal measures by any deal, client, agent or date columns, under any filters."""
+    i, filters = CrmInputs(spark, data_dir), filters or {}
+    deals = slicing.sliceable_deals(i.scored, i.accounts, i.users, {*slices, *filters})
+    return slicing.slice_deals(deals, slices, filters)
+
+
+def status_bands(spark: SparkSession, data_dir: str, bands: DataFrame | None = None,
+                 as_of: _dt.date = config.AS_OF) -> DataFrame:
+    """Red, amber or green for each open deal's probability, each division's coverage,
+    each agent's open deals and each client's silence."""
+    i = CrmInputs(spark, data_dir, as_of)
+    open_deals = i.opportunities.where("is_open = 1").select("opportunity_id")
+    measured = [
+        ("win_probability", i.latest.join(open_deals, "opportunity_id"), "opportunity_id"),
+        ("pipeline_coverage", RP.revenue_forecast(i.scored).where("NOT is_total"), "division"),
+        ("open_deals", RP.agent_workload(i.opportunities), "agent_id"),
+        ("max_days_silent", RP.client_risk_table(i.opportunities, i.activity_summary, i.accounts), "account_id"),
+    ]
+    values = None
+    for name, df, subject in measured:
+        rows = df.where(F.col(subject).isNotNull()).select(
+            F.lit(name).alias("measure"), F.col(subject).alias("subject"), F.col(name).cast("double").alias("value"))
+        values = rows if values is None else values.unionAll(rows)
+    return slicing.with_status(values, bands if bands is not None else spark.createDataFrame(slicing.BANDS, slicing.BAND_SCHEMA))
