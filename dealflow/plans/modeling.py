@@ -128,6 +128,13 @@ def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return EX.global_importance(shap_values(spark, data_dir, "test"), FEATURES)
 
 
+def shap_detail(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Values and signed contributions of the leading features for every test deal."""
+    path = run_folder(spark, "attributions")
+    shap_values(spark, data_dir, "test").write.parquet(path)  # read twice, for the ranks and the rows
+    return EX.shap_detail(spark.read.parquet(path), feature_table(spark, data_dir), FEATURES, top)
+
+
 def shap_waterfall(spark: SparkSession, data_dir: str, ids=None, top: int = 15) -> DataFrame:
     """Waterfall steps of selected deals (default: the two explanation examples)."""
     _, model, _, path = ensure_model(spark, data_dir)

@@ -6,7 +6,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from dealflow.operators import profile, replies, reports, retrieval
+from dealflow.operators import explain, profile, replies, reports, retrieval
 from dealflow.operators.model import stopping_round
 from dealflow.plans import modeling
 from dealflow.sources.crm import read_csv_extract
@@ -67,3 +67,10 @@ def test_default_prompt_holds_deal_and_neighbours(spark):
     assert "the open deal" in row["prompt"] and "(WON):\nthe closed deal" in row["prompt"] and "{" not in row["prompt"]
     reply = spark.createDataFrame([("REASONING: close match\nPROBABILITY: 0.7",)], "r string")
     assert tuple(reply.select(replies.reply_probability("r"), replies.reply_reasoning("r")).first()) == (0.7, "close match")
+
+
+def test_leading_features_of_every_deal(spark):
+    shap = spark.createDataFrame([("D1", [0.0, -3.0, 0.5]), ("D2", [0.1, 1.0, -1.5])], "opportunity_id string, shap array<double>")
+    features = spark.createDataFrame([("D1", 1, None, 3.0), ("D2", 4, 5.0, 6.0), ("D3", 7, 8.0, 9.0)], "opportunity_id string, a int, b double, c double")
+    got = {tuple(r) for r in explain.shap_detail(shap, features, ["a", "b", "c"], top=2).collect()}
+    assert got == {("D1", "b", 1, None, -3.0), ("D1", "c", 2, 3.0, 0.5), ("D2", "b", 1, 5.0, 1.0), ("D2", "c", 2, 6.0, -1.5)}
