@@ -1,15 +1,13 @@
 """Documents that hold passages of a benchmark, also with small changes.
 
-Words are the letters of a random-walk embedding (Chakraborty, Goldenberg and
-Koucky): at each step the walk writes the word it stands on and, depending on a
-random bit for that step and word, stays or moves to the next. After an
-insertion or a deletion, two walks soon meet again, so texts few edits apart
-get embeddings few places apart.
-
-Walks begin at every word of the documents and of the items. Some places of
-each embedding are sampled as a key; a few walks and samples make a match of
-changed passages all but certain. Wherever keys are equal, the item is laid
-over the document there, and the exact number of edits decides.
+An item that is held with k edits is cut into k + 1 pieces. The edits cannot
+reach them all, so at least one piece stands in the document unchanged; looking
+up all pieces therefore misses no passage, however its changes are scattered.
+
+Most places where a single piece stands are chance. One edit changes no more
+than four of an item's runs of four characters, so a place where too few of these
+runs stand near the piece is dropped. At the others, the exact number of edits
+decides.
 """
 
 from __future__ import annotations
@@ -21,32 +19,37 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dealflow.llm.word_hashes import hash_words, mix, slices
+from dealflow.llm.word_hashes import mix, slices
 
-#: Steps of a walk, which passes half as many words on average, and how many of them are
-#: sampled; for ordinary items and for those of fewer than ``FEW_WORDS``.
-WALK, SHORT_WALK, FEW_WORDS, FEWEST_WORDS = (20, 10), (6, 4), 14, 4
-REPEATS = 2
+#: Words of the shortest items looked for, and characters of the longest pieces.
+FEWEST_WORDS, LONGEST_PIECE = 4, 16
+#: Characters of the runs that are counted around a piece.
+RUN = 4
 #: Items that one pass over the documents looks for.
 ITEMS_AT_ONCE = 20_000
+#: Characters around pieces that one round of array operations works on.
+AROUND_AT_ONCE = 1 << 21
 
 
-def walk_keys(words: np.ndarray, walk: tuple[int, int], repeat: int) -> tuple[np.ndarray, np.ndarray]:
-    """Key of the walk that begins at each of ``words`` (hashes), and the word at which its last sample lies."""
-    steps, sampled = walk
-    rng = np.random.default_rng([steps, repeat])
-    factors = rng.integers(1, 1 << 62, steps, np.uint64) * np.uint64(2) + np.uint64(1)
-    chosen = set(rng.choice(steps, sampled, replace=False).tolist())
-    padded = np.concatenate([words, np.zeros(steps, np.uint64)])
-    # Bit k of a word's second hash: whether step k moves on from it.
-    moves = mix(padded + np.uint64(rng.integers(1, 1 << 62)))
-    at, keys = np.arange(len(words)), np.zeros(len(words), np.uint64)
-    for step in range(max(chosen) + 1):
-        if step:
-            at += ((moves >> np.uint64(step)) & np.uint64(1)).astype(np.int8)[at]
-        if step in chosen:
-            keys += padded[at] * factors[step]
-    return mix(keys), at
+class Pieces:
+    """Hashes of the pieces of a text, of any length up to ``LONGEST_PIECE``, that begin at each of its characters."""
+
+    def __init__(self, text: str):
+        hashes = mix(np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.uint64) + np.uint64(1))
+        self.size, self.doubled = len(hashes), [hashes]
+
+    def of(self, length: int) -> np.ndarray:
+        """Two pieces whose lengths are a power of two cover any longer one."""
+        level = length.bit_length() - 1
+        while len(self.doubled) <= level:
+            half = 1 << len(self.doubled) - 1
+            self.doubled.append(self._pair(self.doubled[-1], half))
+        hashes, rest = self.doubled[level], length - (1 << level)
+        return self._pair(hashes, rest) if rest else hashes
+
+    @staticmethod
+    def _pair(hashes: np.ndarray, apart: int) -> np.ndarray:
+        return mix(hashes[:-apart] * np.uint64(0x9E3779B97F4A7C15) + hashes[apart:])
 
 
 def fewest_edits(item: str, text: str) -> int:
@@ -73,58 +76,90 @@ def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``starts`` on, as many as ``sizes`` says, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
 class Finder:
     """Finds a set of items, (item_id, text), in documents."""
 
     def __init__(self, items: list[tuple[object, str]], max_edits: float):
-        self.items = [(i, plain(text or "")) for i, text in items]
-        self.max_edits = max_edits
+        known = [(i, plain(text or "")) for i, text in items]
+        self.items = [(i, text) for i, text in known if text.count(" ") + 1 >= FEWEST_WORDS]
+        self.length = np.array([len(text) for _, text in self.items], np.int64)
+        self.most = (max_edits * self.length).astype(np.int64)
+        #: Runs that an item shares with every passage that is near enough.
+        self.shared = self.length - RUN + 1 - RUN * self.most
+        # Each item marks its runs in a part of ``runs`` of its own, eight or more cells for each.
+        self.cells = np.array([8 << int(n).bit_length() for n in self.length], np.int64)
+        self.first_cell = np.cumsum(self.cells) - self.cells
+        self.runs = np.zeros(int(self.cells.sum()), bool)
+        pieces: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+        for n, (_, text) in enumerate(self.items):
+            own, parts = Pieces(text), int(self.most[n]) + 1
+            self.runs[self.first_cell[n] + (own.of(RUN) & np.uint64(self.cells[n] - 1)).astype(np.int64)] = True
+            length = min(len(text) // parts, LONGEST_PIECE)
+            offsets = np.arange(parts) * len(text) // parts
+            pieces.setdefault(length, []).append((own.of(length)[offsets], np.full(parts, n), offsets))
         self.indexes = []
-        hashed = [hash_words(text.encode(), keep_signs=False)[0] for _, text in self.items]
-        for walk, least, most in ((WALK, FEW_WORDS, None), (SHORT_WALK, FEWEST_WORDS, FEW_WORDS)):
-            fitting = [n for n, words in enumerate(hashed) if len(words) >= least and (most is None or len(words) < most)]
-            for repeat in range(REPEATS if fitting else 0):
-                keys, places = [], []
-                for n in fitting:
-                    own, last = walk_keys(hashed[n], walk, repeat)
-                    inside = last < len(own)
-                    keys.append(own[inside])
-                    places += [(n, offset) for offset in np.flatnonzero(inside)]
-                order = np.argsort(joined := np.concatenate(keys), kind="stable")
-                seen = np.zeros(1 << 20, bool)
-                seen[joined & np.uint64(seen.size - 1)] = True
-                self.indexes.append((walk, repeat, joined[order], np.array(places)[order], seen))
-        self.n_words = np.array(list(map(len, hashed)))
-
-    def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """Items and the words at which they may begin."""
-        found = set()
-        for walk, repeat, keys, places, seen in self.indexes:
-            own = walk_keys(words, walk, repeat)[0]
+        for length, found in pieces.items():
+            keys, numbers, offsets = map(np.concatenate, zip(*found, strict=True))
+            order = np.argsort(keys, kind="stable")
+            seen = np.zeros(1 << max(20, len(keys).bit_length() + 4), bool)
+            seen[keys & np.uint64(seen.size - 1)] = True
+            self.indexes.append((length, keys[order], numbers[order], offsets[order], seen))
+
+    def candidates(self, text: Pieces, begins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Rows, items and the parts of the text, from and to, in which these may stand; ``begins`` has the rows' first characters."""
+        for length, keys, numbers, offsets, seen in self.indexes:
+            if text.size < length:
+                continue
+            own = text.of(length)
             at = np.flatnonzero(seen[own & np.uint64(seen.size - 1)])
             first, end = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], "right")
-            for word, a, b in zip(at[end > first], first[end > first], end[end > first], strict=True):
-                found.update((int(n), int(word - offset)) for n, offset in places[a:b])
-        return found
+            entry, at = ranges(first, end - first), np.repeat(at, end - first)
+            n, row = numbers[entry], np.searchsorted(begins, at, "right") - 1
+            # Places of an item that are few characters apart are looked at together.
+            step = self.most[n] + 1
+            near = (at - begins[row] - offsets[entry] + self.length[n]) // step
+            _, one = np.unique((row * len(self.items) + n) * (text.size + int(self.length.max()) + 1) + near, return_index=True)
+            n, row, near, step = n[one], row[one], near[one], step[one]
+            start = begins[row] + near * step - self.length[n]
+            a = np.maximum(start - self.most[n], begins[row])
+            b = np.minimum(start + step + self.length[n] + self.most[n], begins[row + 1] - 1)
+            fits = b - a >= self.length[n] - self.most[n]
+            n, row, a, b = n[fits], row[fits], a[fits], b[fits]
+            cuts = np.searchsorted(np.cumsum(b - a), np.arange(0, int((b - a).sum()) + AROUND_AT_ONCE, AROUND_AT_ONCE), "right")
+            for i, j in zip(cuts, cuts[1:], strict=False):
+                some = slice(i, j)
+                enough = self.count_runs(text, n[some], a[some], b[some]) >= self.shared[n[some]]
+                yield from zip(*(x[some][enough].tolist() for x in (row, n, a, b)), strict=True)
+
+    def count_runs(self, text: Pieces, n: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many runs from ``a`` to ``b`` are runs of item ``n``, or share a cell with one."""
+        if not len(n):
+            return np.zeros(0, np.int64)
+        sizes = np.maximum(b - a - RUN + 1, 0)
+        run = text.of(RUN)[ranges(a, sizes)].astype(np.int64)
+        known = self.runs[np.repeat(self.first_cell[n], sizes) + (run & np.repeat(self.cells[n] - 1, sizes))]
+        total = np.concatenate([[0], np.cumsum(known)])
+        ends = np.cumsum(sizes)
+        return total[ends] - total[ends - sizes]
 
     def find(self, texts: list[bytes]) -> Iterator[tuple[int, object, int]]:
         """Rows of ``texts`` that hold an item, the item's id and the fewest edits found."""
-        data = b"\n".join(texts)
-        words, starts = hash_words(data, keep_signs=False)
-        begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        documents = [plain(t.decode("utf-8", "replace")) for t in texts]
+        # No plain text has a line break, so no piece reaches into the next document.
+        joined = "\n".join(documents)
+        begins = np.cumsum([0, *(len(t) + 1 for t in documents)])
         best: dict[tuple[int, int], int] = {}
-        for n, begin in self.candidates(words):
-            item = self.items[n][1]
-            slack = 2 + int(self.max_edits * self.n_words[n])
-            middle = min(max(begin + int(self.n_words[n]) // 2, 0), len(starts) - 1)
-            row = int(np.searchsorted(begins, starts[middle], "right")) - 1
+        for row, n, a, b in self.candidates(Pieces(joined), begins):
             if best.get((row, n)) == 0:
                 continue
-            end = begin + int(self.n_words[n]) + slack
-            a = max(int(starts[max(begin - slack, 0)]), int(begins[row]))
-            b = min(int(starts[end]) if end < len(starts) else len(data), int(begins[row + 1]) - 1)
-            edits = fewest_edits(item, plain(data[a:b].decode("utf-8", "replace")))
-            if edits <= self.max_edits * len(item):
+            item, part = self.items[n][1], joined[a:b]
+            edits = 0 if item in part else fewest_edits(item, part)
+            if edits <= self.most[n]:
                 best[row, n] = min(edits, best.get((row, n), edits))
         for (row, n), edits in best.items():
             yield row, self.items[n][0], edits

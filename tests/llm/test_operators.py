@@ -175,6 +175,26 @@ def test_leaked_items(spark):
     assert decontamination.without_leaks(docs, items).count() == n + 2
 
 
+@pytest.mark.parametrize("max_edits", [0.0, 0.1, 0.2])
+def test_leaked_items_equal_brute_force(spark, max_edits):
+    rng = random.Random(7)
+
+    def changed(text, edits):
+        for _ in range(edits):
+            i = rng.randrange(len(text))
+            text = text[:i] + rng.choice(["", "x", "y" + text[i], " "]) + text[i + 1 :]
+        return text
+
+    # Made-up passages of 4 to 50 words, each with up to 0.12 scattered edits per character.
+    passages = [" ".join("".join(rng.choice("aeinorst") for _ in range(rng.randint(1, 9))) for _ in range(n)) for n in (4, 5, 9, 20, 35, 50)]
+    texts = [f"{rng.choice(passages)[:60]} {changed(p, int(rate * len(p)))}\n{rng.choice(passages)[50:]}"
+             for p in passages for rate in (0, 0.02, 0.05, 0.08, 0.1, 0.12) for _ in range(3)]
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    edits = {(i, n): decontamination.fewest_edits(p, decontamination.plain(t)) for i, t in enumerate(texts) for n, p in enumerate(passages)}
+    got = decontamination.leaked_items(rows(spark, texts), items, max_edits).collect()
+    assert sorted(tuple(r) for r in got) == sorted((*pair, e) for pair, e in edits.items() if e <= max_edits * len(passages[pair[1]]))
+
+
 def test_toxicity_restores_disguised_words(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
