@@ -201,7 +201,13 @@ def test_toxicity_restores_disguised_words(spark, data_root):
     restorer = toxicity.Restorer(toxicity.trigram_counts(docs))
     # Made-up disguises of one word of the labelled texts.
     assert {toxicity.plain_word(w, restorer) for w in ("1d10t", "i.d.i.o.t", "idiooot!!", "idiot###")} == {"idiot"}
+    assert toxicity.plain_word("i" + "." * 60 + "d.i.o.t", restorer) == "idiot"
     held = queries.held_out(F.col("doc_id"))
+    # Made-up phrases spaced out letter by letter.
+    speller = toxicity.Restorer(toxicity.trigram_counts(docs), toxicity.word_counts(docs.join(labels, "doc_id")))
+    for phrase, word in (("you are a m o r o n", "moron"), ("i d i o t.", "idiot"), ("an i d i o t, yes", "idiot"), ("l o s e r", "loser"),
+                         ("t h a t i s a d i s g u s t i n g a n d w o r t h l e s s i d i o t !", "worthless")):
+        assert word in toxicity.words_of(phrase, speller)
     scored = toxicity.toxicity(docs, labels.filter(~held)).join(labels.filter(held), "doc_id").collect()
     right = Counter((r["toxic"], r["score"] >= 0.3) for r in scored)
     assert right[1, True] >= 0.75 * (right[1, True] + right[1, False]) and right[0, False] >= 0.95 * (right[0, True] + right[0, False])
