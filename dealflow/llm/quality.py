@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.llm.tables import broadcast_if_small, saved
@@ -125,17 +125,26 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.9
     ``trusted_ids`` (doc_id) names the trusted documents. A hash of doc_id sets a
     fifth of them apart: the model counts the others, and a language's limit is the
     ``quantile`` of the perplexities of those it has not seen, times ``slack``,
-    since clean text beyond the quantile reads only a little worse. Null is a language. Documents of a language without trusted
+    since clean text beyond the quantile reads only a little worse. A language with none
+    set apart has the limit over all languages, or that of its own counted documents if
+    higher. Null is a language. Documents of a language without trusted
     text are kept, as are null and empty texts, which have no perplexity. Rows
     that repeat a doc_id are judged one by one. Returns doc_id, lang,
     perplexity, limit and kept.
     """
     trusted = saved(trusted_ids.select("doc_id").distinct(), "trusted")
-    apart = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    # The first by hash is always set apart, so that there is a limit however few are trusted.
+    order = F.xxhash64("doc_id")
+    apart = (F.pmod(order, F.lit(5)) == 0) | (order == F.lit(trusted.agg(F.min(order)).first()[0]).cast("long"))
     counted = broadcast_if_small(trusted.filter(~apart))
     scored = saved(perplexities(docs, docs.join(counted, "doc_id", "left_semi")), "perplexities")
+
+    def limit(perplexity: Column) -> Column:
+        return slack * F.percentile_approx(perplexity, F.lit(quantile), F.lit(10_000))
+
+    known = scored.join(trusted.withColumn("unseen", apart), "doc_id").withColumn("new", F.when(F.col("unseen"), F.col("perplexity")))
     # One row for each language.
-    limits = scored.join(trusted.filter(apart), "doc_id").groupBy(F.col("lang").alias("of")).agg(
-        (slack * F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))).alias("limit"))
+    limits = known.groupBy(F.col("lang").alias("of")).agg(limit(F.col("new")).alias("own"), limit(F.col("perplexity")).alias("counted")).crossJoin(
+        F.broadcast(known.agg(limit(F.col("new")).alias("overall")))).select("of", F.coalesce("own", F.greatest("overall", "counted")).alias("limit"))
     return scored.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "lang", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("kept"))

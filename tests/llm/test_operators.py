@@ -221,3 +221,16 @@ def test_quality_of_held_out_text(spark, data_root):
     judged = quality.judge_quality(docs, labels.filter(~held & (F.col("quality") == 1))).join(labels.filter(held), "doc_id").collect()
     right = Counter((r["quality"], r["kept"]) for r in judged)
     assert right[1, True] >= 0.95 * (right[1, True] + right[1, False]) and right[0, False] >= 0.7 * (right[0, True] + right[0, False])
+
+
+def test_quality_limit_of_a_language_with_few_trusted_texts(spark):
+    rng = random.Random(8)
+    ids = spark.range(1000).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(5))).collect()
+    few = [r["id"] for r in ids if r["part"] != 0 and r["id"] >= 500][:5]
+    # Made-up texts: plain words in two languages, and one text of signs.
+    texts = [(i, "en" if i < 500 else "xx", " ".join(rng.choice(["the", "cat", "sat", "on", "a", "mat"]) for _ in range(40))) for i in [*range(200), *few]]
+    docs = spark.createDataFrame([*texts, (2000, "xx", "#%&$ 0X9 QZ#" * 20), (2001, "yy", "#%&$ 0X9 QZ#" * 20)], "doc_id long, lang string, text string")
+    for trusted in ([i for i, *_ in texts], few):
+        judged = {r["doc_id"]: r for r in quality.judge_quality(docs, spark.createDataFrame([(i,) for i in trusted], "doc_id long")).collect()}
+        assert judged[2000]["limit"] is not None and not judged[2000]["kept"] and judged[2001]["kept"]
+        assert sum(judged[i]["kept"] for i in few) >= 4
