@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import bpe, decontamination, exact_dedup, ngram_join, quality, sharding, token_store, toxicity, url_filter
+from dealflow.llm import (alignment, bpe, decontamination, exact_dedup, ngram_join, quality, secret_scan, sharding, token_store, toxicity,
+                          url_filter)
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
@@ -23,6 +24,12 @@ def vocabulary(folder: str | None = None) -> str:
         return f.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, by default that named by TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which row of each group of equal texts stays."""
     return exact_dedup.exact_copies(table(spark, data_dir, "documents"))
@@ -86,3 +93,22 @@ def judged_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document kept or not by its perplexity under a model of those labelled good."""
     good = table(spark, data_dir, "labels").filter("quality = 1")
     return quality.judge_quality(table(spark, data_dir, "documents"), good)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each known form, and where all of them stand."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = (F.size(F.filter("spans.kind", lambda k: k == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KNOWN)
+    return found.select("doc_id", *counts, F.sha2(written(known), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's tokens in two vocabularies, aligned, and how usual the links between them are."""
+    aligned = alignment.align(table(spark, data_dir, "documents"), vocabulary(), piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
