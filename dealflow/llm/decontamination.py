@@ -12,7 +12,8 @@ decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame
 
 from dealflow.llm.word_hashes import mix, slices
 
-#: Words of the shortest items looked for, and characters of the longest pieces.
-FEWEST_WORDS, LONGEST_PIECE = 4, 16
+#: Characters of the longest pieces.
+LONGEST_PIECE = 16
 #: Characters of the runs that are counted around a piece.
 RUN = 4
 #: Items that one pass over the documents looks for.
@@ -84,9 +85,9 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class Finder:
     """Finds a set of items, (item_id, text), in documents."""
 
-    def __init__(self, items: list[tuple[object, str]], max_edits: float):
+    def __init__(self, items: list[tuple[object, str]], max_edits: float, least_bytes: int):
         known = [(i, plain(text or "")) for i, text in items]
-        self.items = [(i, text) for i, text in known if text.count(" ") + 1 >= FEWEST_WORDS]
+        self.items = [(i, text) for i, text in known if len(text) >= RUN and len(text.encode()) >= least_bytes]
         self.length = np.array([len(text) for _, text in self.items], np.int64)
         self.most = (max_edits * self.length).astype(np.int64)
         #: Runs that an item shares with every passage that is near enough.
@@ -165,15 +166,23 @@ class Finder:
             yield row, self.items[n][0], edits
 
 
-def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.1) -> DataFrame:
+def _at_once(items: DataFrame) -> Iterator[list[tuple[object, str]]]:
+    """Items in lists of ``ITEMS_AT_ONCE``; one list, perhaps an empty one, comes in any case."""
+    rows = ((r["item_id"], r["text"]) for r in items.select("item_id", "text").toLocalIterator())
+    yield list(islice(rows, ITEMS_AT_ONCE))
+    while more := list(islice(rows, ITEMS_AT_ONCE)):
+        yield more
+
+
+def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.1, least_bytes: int = 16) -> DataFrame:
     """Pairs of a document (doc_id, text) and a benchmark item (item_id, text) that it holds.
 
     An item is held if at most ``max_edits`` edits per character of it turn it
     into a part of the whole document, case and white space aside. Items of fewer
-    than four words can't be told from ordinary prose and match nothing, as do
-    null and empty texts. Repeated rows of either table give repeated pairs. Items
-    are looked for ``ITEMS_AT_ONCE`` at a time, each time in all documents.
-    Returns doc_id, item_id and edits.
+    than ``least_bytes`` bytes or four characters can't be told from ordinary text
+    and match nothing, as do null and empty texts. Repeated rows of either table
+    give repeated pairs. Items are looked for ``ITEMS_AT_ONCE`` at a time, each
+    time in all documents. Returns doc_id, item_id and edits.
     """
     doc_kind, item_kind = (f.schema[c].dataType.simpleString() for f, c in ((docs, "doc_id"), (items, "item_id")))
     schema = f"doc_id {doc_kind}, item_id {item_kind}, edits int"
@@ -181,7 +190,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.1) -> D
 
     def search(some: list[tuple[object, str]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = Finder(some, max_edits)
+            finder = Finder(some, max_edits, least_bytes)
             for batch in batches:
                 for first, texts in slices(batch["text"]):
                     if hits := list(finder.find(texts)):
@@ -191,13 +200,22 @@ def leaked_items(docs: DataFrame, items: DataFrame, max_edits: float = 0.1) -> D
                         ], names=["doc_id", "item_id", "edits"])
         return docs.select("doc_id", "text").mapInArrow(run, schema)
 
-    rows = ((r["item_id"], r["text"]) for r in items.select("item_id", "text").toLocalIterator())
-    found = search(list(islice(rows, ITEMS_AT_ONCE)))
-    while more := list(islice(rows, ITEMS_AT_ONCE)):
-        found = found.unionAll(search(more))
-    return found
+    return reduce(DataFrame.unionAll, map(search, _at_once(items)))
 
 
-def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no item, with all their columns; rows without a doc_id stay."""
-    return docs.join(leaked_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def without_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.1, least_bytes: int = 16) -> DataFrame:
+    """The rows of ``docs`` that hold no item, as ``leaked_items`` finds them, with all their columns.
+
+    Each row is judged by its own text, whatever its doc_id.
+    """
+    def clean(some: list[tuple[object, str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            finder = Finder(some, max_edits, least_bytes)
+            for batch in batches:
+                stays = np.ones(batch.num_rows, bool)
+                for first, texts in slices(batch["text"]):
+                    stays[[first + row for row, *_ in finder.find(texts)]] = False
+                yield batch.filter(pa.array(stays))
+        return run
+
+    return reduce(lambda left, some: left.mapInArrow(clean(some), docs.schema), _at_once(items), docs)

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.tables import saved
+from dealflow.llm.tables import keyed, saved, without
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -105,10 +105,11 @@ def exact_copies(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text stays, with all their columns.
+    """One row of ``docs`` for each different text, with all its columns.
 
-    Rows that repeat one doc_id stay or go together; rows without a doc_id stay.
+    Which row stays is told by ``exact_copies``. If a doc_id is missing or
+    repeated, the order of rows decides in its place.
     """
-    gone = (exact_copies(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-            .filter(~F.col("kept")).select("doc_id"))
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    rows, key = keyed(docs)
+    copies = exact_copies(rows.select(F.col(key).alias("doc_id"), "text"))
+    return without(rows, key, copies.filter(~F.col("kept")).select("doc_id")).select(docs.columns)

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealflow.llm.components import components
-from dealflow.llm.tables import broadcast_if_small, saved
+from dealflow.llm.tables import broadcast_if_small, keyed, saved, without
 from dealflow.llm.word_hashes import FACTOR, hash_words, mix, slices
 
 #: Cost of one entry of an inverted list, in keys of subsets.
@@ -297,7 +297,11 @@ def _rarest(texts: DataFrame, n: int, part: int, whole: int) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, n: int = 5, part: int = 80, whole: int = 100) -> DataFrame:
-    """The rows of ``docs`` that name their group, one document of each, with all their columns;
-    rows without a doc_id stay."""
-    gone = near_duplicates(docs, n, part, whole).filter("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of ``near_duplicates``, with all its columns.
+
+    That is the row with the smallest doc_id. If a doc_id is missing or repeated,
+    it is the first row. Texts without words all stay.
+    """
+    rows, key = keyed(docs)
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), n, part, whole)
+    return without(rows, key, groups.filter("doc_id != component_id").select("doc_id")).select(docs.columns)

@@ -234,3 +234,35 @@ def test_quality_limit_of_a_language_with_few_trusted_texts(spark):
         judged = {r["doc_id"]: r for r in quality.judge_quality(docs, spark.createDataFrame([(i,) for i in trusted], "doc_id long")).collect()}
         assert judged[2000]["limit"] is not None and not judged[2000]["kept"] and judged[2001]["kept"]
         assert sum(judged[i]["kept"] for i in few) >= 4
+
+
+def test_items_without_blanks_are_found(spark):
+    # Made-up questions with answers: in Chinese, and of two very long words.
+    asked = ["哪座山是世界上最高的山？珠穆朗玛峰", "donaudampfschifffahrts gesellschaftskapitän"]
+    docs = rows(spark, [f"前言。{asked[0]}。后记", f"x {asked[1].upper()} y", "世界上最高的山", "of the", None])
+    items = spark.createDataFrame([*enumerate(asked), (2, "of the"), (3, "")], "item_id long, text string")
+    assert sorted(tuple(r) for r in decontamination.leaked_items(docs, items).collect()) == [(0, 0, 0), (1, 1, 0)]
+
+
+def test_filters_judge_every_row(spark, data_root):
+    """All filters of a corpus on rows that repeat whole, repeat their id with another text, or have no id."""
+    # Made-up texts; the toxic ones use a word of the labelled texts.
+    base = [" ".join(f"word{50 * i + j}" for j in range(40)) for i in range(6)]
+    plain = [(1, base[0]), (1, base[0]), (2, base[1]), (2, base[2]), (None, base[3]), (None, base[3]), (None, base[3] + " end"), (3, base[4]), (4, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "clash", 7) for i, t in plain], DOCS)
+
+    def texts(df):
+        assert df.columns == docs.columns
+        return sorted(r["text"] or "" for r in df.collect())
+
+    assert texts(exact_dedup.without_copies(docs)) == sorted(["", *base[:5], base[3] + " end"])
+    assert texts(ngram_join.without_near_duplicates(docs)) == sorted(["", "", *base[:5]])
+    items = spark.createDataFrame([(1, base[3][:120]), (2, base[0][30:])], "item_id long, text string")
+    assert texts(decontamination.without_leaks(docs, items)) == sorted(["", "", base[1], base[2], base[4]])
+
+    known = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").withColumns({"name": F.lit("clash"), "row": F.lit(7)})
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
+    rude = spark.createDataFrame([(i, "you idiot, such a stupid idiot", "clash", 7) for i in (None, -1, -1)], DOCS)
+    kept = toxicity.without_toxic(known.unionByName(docs.filter("doc_id = 3")).unionByName(rude), labels)
+    assert kept.filter("text LIKE 'you idiot%'").count() == 0 and kept.filter(F.col("text") == base[4]).count() == 1
+    assert toxicity.without_toxic(docs, labels.limit(0)).count() == docs.count()
