@@ -16,22 +16,27 @@ from dealflow.llm.tables import saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that don't read as toxic, judged as the labelled ones teach."""
     return toxicity.without_toxic(docs, table(spark, data_dir, "labels"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of equal texts."""
     return exact_dedup.without_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of similar texts: four fifths of their runs of five words in common."""
     return ngram_join.without_near_duplicates(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no passage of the benchmark, not even a slightly changed one."""
     return decontamination.without_leaks(docs, table(spark, data_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Each document's token ids: doc_id, n_tokens, ids."""
     return bpe.round_trip(docs, vocabulary()).select("doc_id", "n_tokens", "ids")
 
 
