@@ -5,13 +5,17 @@ once it has closed (days in funnel, contract revisions, the agent's current
 record). Here every deal that reached the snapshot stage (Negotiation by
 default) gets one row of what was known on its first day in that stage:
 
-* the deal's own attributes and how long it took to get there;
-* its activities, line items and stage moves dated on or before the snapshot;
+* the deal's own attributes and how long it took to get there, with amount and
+  discount of the version that the warehouse held at the end of that day;
+* its activities, dated and arrived by then, and its line items and stage moves
+  dated on or before the snapshot;
 * the owner's and the client's record over deals closed strictly before the
   snapshot, overall and in the trailing twelve months.
 
-No close date, contract or later event is read, so adding or changing events
-after a snapshot leaves its row unchanged. The outcome is kept only as the
+Raw rows are cut off at the snapshot before they are cleaned, so a later version
+of a row can't displace the one that was known. No close date, contract or later
+event of the deal is read, so adding or changing rows after a snapshot leaves
+its features unchanged. The outcome is kept only as the
 label ``target_is_won``.
 
 The prior-record lookups are as-of sums per key (agent or client). One key may
@@ -29,8 +33,10 @@ from pyspark.sql import functions as F
 
 from dealflow import config
 from dealflow.functions import columns as X
+from dealflow.operators.clean import clean_accounts, clean_activities, clean_line_items, clean_stage_history, clean_users
 from dealflow.operators.features import category_code_columns, deal_value_log
 from dealflow.operators.rollups import minimum_guarantee_line, usage_rights_line
+from dealflow.operators.versions import current_on
 
 SNAPSHOT_STAGE = "Negotiation"
 TRAILING_MONTHS = 12
@@ -108,46 +114,72 @@ def prior_record(deals: DataFrame, snaps: DataFrame, key: str, prefix: str) -> D
     )
 
 
-def _known_by(child: DataFrame, snaps: DataFrame, date_col: str, aggs: list[Column]) -> DataFrame:
-    """Aggregates of a deal's child rows dated on or before its snapshot."""
-    s = snaps.select(F.col("opportunity_id").alias("_sid"), "snapshot_date")
-    j = child.join(s, child["opportunity_id"] == s["_sid"]).where(F.col(date_col) <= F.col("snapshot_date"))
-    return j.groupBy(F.col("_sid").alias("opportunity_id")).agg(*aggs)
+def known_then(raw: DataFrame, row_id: str, date_col: str, snaps: DataFrame, key: str, deal_key: str,
+               undated: bool = False, arrival: str | None = None) -> DataFrame:
+    """Raw rows that a deal's snapshot may use, each deal with its own, ready to be cleaned.
 
+    A row belongs to the deals whose ``deal_key`` is its ``key``. It counts if it is
+    dated on or before the snapshot (rows without a valid date only if ``undated``)
+    and, with ``arrival``, had arrived by the end of that day. ``row_id`` gets the
+    deal's id attached, so cleaning keeps the newest version per deal.
+    """
+    deals = snaps.select(F.col("opportunity_id").alias("_deal"), F.col(deal_key).alias("_key"), F.col("snapshot_date").alias("_day"))
+    dated = X.parse_date(date_col)
+    known = (dated.isNull() | (dated <= F.col("_day"))) if undated else dated <= F.col("_day")
+    if arrival:
+        known &= F.col(arrival) < F.date_add("_day", 1).cast("timestamp_ntz")
+    rows = raw.join(deals, X.norm_id(key) == F.col("_key")).where(known)
+    return rows.select(*[F.concat_ws("|", X.norm_id(c), "_deal").alias(c) if c == row_id else c for c in raw.columns])
+
+
+def deal_part(row_id: str) -> Column:
+    """The deal that ``known_then`` attached to an id."""
+    return F.substring_index(row_id, "|", -1)
 
-def point_in_time_features(opps: DataFrame, users: DataFrame, accounts: DataFrame, lines: DataFrame,
-                           history: DataFrame, acts: DataFrame, stage: str = SNAPSHOT_STAGE) -> DataFrame:
-    """One row per deal that entered ``stage``: its features as of its first day there."""
-    snaps = snapshot_dates(history, stage).join(opps, "opportunity_id")
-    acts_by = _known_by(acts, snaps, "activity_date", [
+
+def point_in_time_features(opps: DataFrame, history: DataFrame, versions: DataFrame, raw_users: DataFrame,
+                           raw_accounts: DataFrame, raw_lines: DataFrame, raw_history: DataFrame, raw_acts: DataFrame,
+                           stage: str = SNAPSHOT_STAGE) -> DataFrame:
+    """One row per deal that entered ``stage``: its features as of its first day there.
+
+    ``opps`` and ``history`` are cleaned, ``versions`` are a deal's version periods,
+    the other tables are raw. Amount and discount are NULL for a deal of which no
+    version had arrived by then.
+    """
+    reached = snapshot_dates(history, stage).join(opps.drop("amount", "discount_pct"), "opportunity_id")
+    priced = current_on(versions, reached.select("opportunity_id", "snapshot_date"), "snapshot_date").select(
+        "opportunity_id", "amount", "discount_pct")
+    snaps = reached.join(priced, "opportunity_id", "left")
+
+    acts = clean_activities(known_then(raw_acts, "activity_id", "activity_date", reached, "opportunity_id", "opportunity_id",
+                                       arrival="_ingested_at"))
+    acts_by = acts.groupBy("opportunity_id").agg(
         F.count(F.lit(1)).alias("activities_before"),
         F.sum("is_positive_outcome").cast("long").alias("positive_activities_before"),
         F.sum("is_negative_outcome").cast("long").alias("negative_activities_before"),
         F.sum("is_outbound").cast("long").alias("outbound_activities_before"),
         F.sum("duration_minutes").cast("long").alias("activity_minutes_before"),
-        F.max("activity_date").alias("_last_activity"),
-    ])
-    lines_by = _known_by(lines, snaps, "created_date", [
+        F.max("activity_date").alias("_last_activity"))
+    lines = clean_line_items(known_then(raw_lines, "line_item_id", "created_date", reached, "opportunity_id", "opportunity_id"))
+    lines_by = lines.groupBy("opportunity_id").agg(
         F.count(F.lit(1)).alias("line_items_before"),
         F.sum("net_amount").alias("line_net_amount_before"),
         F.max(F.when(usage_rights_line(F.col("line_item_type")), 1).otherwise(0)).alias("has_usage_rights"),
-        F.max(F.when(minimum_guarantee_line(F.col("line_item_type")), 1).otherwise(0)).alias("has_minimum_guarantee"),
-    ])
-    # Stage moves strictly before the snapshot day, so the Negotiation entry itself is not counted.
-    s = snaps.select(F.col("opportunity_id").alias("_sid"), "snapshot_date")
-    moves = history.join(s, history["opportunity_id"] == s["_sid"]).where(
-        F.col("stage_entered_date") < F.col("snapshot_date")).groupBy(F.col("_sid").alias("opportunity_id")).agg(
-        F.count(F.lit(1)).alias("stage_moves_before"),
-        F.sum("is_regression").cast("long").alias("regressions_before"))
+        F.max(F.when(minimum_guarantee_line(F.col("line_item_type")), 1).otherwise(0)).alias("has_minimum_guarantee"))
+    # Stage moves strictly before the snapshot day, so the entry itself is not counted.
+    day_before = reached.withColumn("snapshot_date", F.date_sub("snapshot_date", 1))
+    moves = clean_stage_history(known_then(raw_history, "stage_history_id", "stage_entered_date", day_before, "opportunity_id", "opportunity_id"))
+    moves = moves.groupBy("opportunity_id").agg(
+        F.count(F.lit(1)).alias("stage_moves_before"), F.sum("is_regression").cast("long").alias("regressions_before"))
     agent = prior_record(opps, snaps, "owner_user_id", "agent")
     client = prior_record(opps, snaps, "account_id", "client")
-    u = users.select(F.col("user_id").alias("_uid"), F.col("seniority_level").alias("agent_seniority_level"))
-    a = accounts.select(F.col("account_id").alias("_aid"), "account_tier", "number_of_employees")
-    f = (snaps.join(acts_by, "opportunity_id", "left").join(lines_by, "opportunity_id", "left")
-         .join(moves, "opportunity_id", "left").join(agent, "opportunity_id", "left")
-         .join(client, "opportunity_id", "left")
-         .join(u, snaps["owner_user_id"] == u["_uid"], "left")
-         .join(a, snaps["account_id"] == a["_aid"], "left"))
+    u = clean_users(known_then(raw_users, "user_id", "hire_date", reached, "user_id", "owner_user_id", undated=True)).select(
+        deal_part("user_id").alias("opportunity_id"), F.col("seniority_level").alias("agent_seniority_level"))
+    a = clean_accounts(known_then(raw_accounts, "account_id", "created_date", reached, "account_id", "account_id", undated=True)).select(
+        deal_part("account_id").alias("opportunity_id"), "account_tier", "number_of_employees")
+    f = snaps
+    for part in (acts_by, lines_by, moves, agent, client, u, a):
+        f = f.join(part, "opportunity_id", "left")
 
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).alias(c)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealflow.functions.frames import union_all
+
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values that occur more than once, with their count."""
@@ -151,6 +153,66 @@ MART_SUITE = [Check(t, k, c) for t, k in MART_KEYS.items() for c in ("unique", "
     Check("fact_opportunities", "is_won", "accepted_values", (0, 1)),
 ]
 
+# Own keys of the marts and ids of the rollups: unique and present.
+PUBLISHED_KEYS = {
+    "dim_product": ("product_sk", "product_id"),
+    "dim_account": ("account_sk", "account_id"),
+    "dim_user": ("user_sk", "user_id"),
+    "dim_date": ("date_sk", "date_day"),
+    "fact_opportunities": ("opportunity_sk", "opportunity_id"),
+    "fact_opportunities_scored": ("opportunity_sk", "opportunity_id"),
+    "fact_line_items": ("line_item_sk", "line_item_id"),
+    "fact_stage_history": ("stage_history_sk", "stage_history_id"),
+    "int_agent_performance": ("agent_id",),
+    "int_client_deal_history": ("account_id",),
+    "int_deal_activity_summary": ("opportunity_id",),
+    "int_deal_line_item_summary": ("opportunity_id",),
+}
+
+# Table -> {foreign key: (parent table, its key)}
+FOREIGN_KEYS = {
+    "fact_opportunities": {"account_sk": ("dim_account", "account_sk"), "user_sk": ("dim_user", "user_sk"),
+                           "created_date_sk": ("dim_date", "date_sk")},
+    "fact_line_items": {"opportunity_sk": ("fact_opportunities", "opportunity_sk"), "product_sk": ("dim_product", "product_sk")},
+    "fact_stage_history": {"opportunity_sk": ("fact_opportunities", "opportunity_sk")},
+}
+
+PUBLISHED_SUITE = [Check(t, k, c) for t, keys in PUBLISHED_KEYS.items() for k in keys for c in ("unique", "not_null")] + [
+    Check(t, k, "not_null") for t, keys in FOREIGN_KEYS.items() for k in keys] + [
+    Check("fact_opportunities", "amount", "not_null"),
+    Check("dim_product", "is_active", "accepted_values", (0, 1)),
+    Check("dim_account", "account_tier", "accepted_values", (1, 2, 3)),
+    Check("fact_opportunities", "is_won", "accepted_values", (0, 1)),
+    Check("fact_opportunities_scored", "probability_band", "accepted_values", ("HIGH", "MEDIUM", "LOW")),
+]
+
+
+def check_foreign_keys(tables: dict[str, DataFrame], name: str, keys: dict[str, tuple[str, str]]) -> DataFrame:
+    """Rows of one table whose keys name no parent, for all its foreign keys together.
+
+    Its keys and those of the parents are tagged with the foreign key and grouped
+    once. Rows are counted before the shuffle, so a key that many rows share
+    reaches its group as a few counts.
+    """
+    child = tables[name].select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("column_name"), F.col(k).cast("string").alias("key")) for k in keys]))).select("*", F.lit(1).alias("n"), F.lit(0).alias("known"))
+    parents = [tables[parent].select(F.lit(k).alias("column_name"), F.col(own).cast("string").alias("key"), F.lit(0).alias("n"), F.lit(1).alias("known"))
+               for k, (parent, own) in keys.items()]
+    found = union_all([child, *parents]).where("key IS NOT NULL").groupBy("column_name", "key").agg(
+        F.sum("n").alias("n"), F.max("known").alias("known"))
+    orphans = found.groupBy("column_name").agg(F.coalesce(F.sum(F.when(F.col("known") == 0, F.col("n"))), F.lit(0)).alias("failures"))
+    # A key without any value has no group, but its check is reported all the same.
+    all_keys = found.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, keys))).alias("column_name"))
+    return all_keys.join(orphans, "column_name", "left").select(
+        F.lit(name).alias("table_name"), "column_name", F.lit("relationships").alias("check_name"),
+        F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
+
+
+def check_published(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every check of the marts and rollups with its failures, foreign keys included; failures don't stop it."""
+    return union_all([run_checks(tables, PUBLISHED_SUITE), *[check_foreign_keys(tables, name, keys) for name, keys in FOREIGN_KEYS.items()]])
+
+
 FEATURE_SUITE = [
     Check("ml_deal_features", "opportunity_id", "unique"),
     Check("ml_deal_features", "opportunity_id", "not_null"),

@@ -63,6 +63,19 @@ def agent_performance(opps: DataFrame, as_of: _dt.date = config.AS_OF) -> DataFr
     )
 
 
+def agent_division_rates(opps: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per owner and division with a closed deal. A NULL owner or division is a value of its own.
+
+    ``is_vertical_specialist`` is 1 where the division is the agent's own.
+    """
+    agg = opps.where(closed()).groupBy(F.col("owner_user_id").alias("agent_id"), "division").agg(
+        F.count(F.lit(1)).alias("closed_deals"), F.count_if(won()).alias("won_deals"))
+    own = users.select(F.col("user_id").alias("_uid"), F.col("division").alias("_own"))
+    return agg.join(own, F.col("agent_id") == F.col("_uid"), "left").select(
+        "agent_id", "division", "closed_deals", "won_deals", _rate("won_deals", "closed_deals").alias("win_rate"),
+        F.coalesce((F.col("_own") == F.col("division")).cast("int"), F.lit(0)).alias("is_vertical_specialist"))
+
+
 def group_mode(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
     """Most frequent ``value`` per ``key``, NULL counted as a value; ties to the
     smallest value with NULL last. Two partial aggregations, no window."""

@@ -100,5 +100,5 @@ def win_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_features(spark: SparkSession, data_dir: str, as_of: _dt.date = config.AS_OF) -> DataFrame:
     """Leak-free features of every deal as known on the day it entered Negotiation."""
     i = CrmInputs(spark, data_dir, as_of)
-    return PIT.point_in_time_features(i.opportunities, i.users, i.accounts, i.line_items, i.stage_history,
-                                      i.activities)
+    raw = (i.raw(name) for name in ("crm_users", "crm_accounts", "crm_opportunity_line_items", "crm_opportunity_stage_history", "crm_activities"))
+    return PIT.point_in_time_features(i.opportunities, i.stage_history, i.versions, *raw)

@@ -13,7 +13,7 @@ from dealflow.operators import marts as M
 from dealflow.operators import quality as Q
 from dealflow.operators import rollups as R
 from dealflow.plans.inputs import CrmInputs
-from dealflow.session import store_folder
+from dealflow.session import run_folder, store_folder
 
 
 def agent_performance(spark: SparkSession, data_dir: str, as_of: _dt.date = config.AS_OF) -> DataFrame:
@@ -142,3 +142,28 @@ def build_star_schema(spark: SparkSession, data_dir: str, as_of: _dt.date = conf
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in tables.items()
     ])
+
+
+def mart_quality_checks(spark: SparkSession, data_dir: str, as_of: _dt.date = config.AS_OF) -> DataFrame:
+    """All declared checks of the star schema and the rollups, foreign keys included, with their failures.
+
+    The tables are written first, since each is read by several checks.
+    """
+    i = CrmInputs(spark, data_dir, as_of)
+    folder = run_folder(spark, "marts")
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    fact = written("fact_opportunities", i.fact)
+    return Q.check_published({
+        "dim_product": M.dim_product(i.products), "dim_account": written("dim_account", i.dim_account),
+        "dim_user": written("dim_user", i.dim_user), "dim_date": M.dim_date(spark).withColumnRenamed("date", "date_day"),
+        "fact_opportunities": fact, "fact_opportunities_scored": M.fact_opportunities_scored(fact, i.latest),
+        "fact_line_items": written("fact_line_items", M.fact_line_items(i.line_items, fact)),
+        "fact_stage_history": written("fact_stage_history", M.fact_stage_history(i.stage_history, fact)),
+        "int_agent_performance": i.agent_performance, "int_client_deal_history": i.client_history,
+        "int_deal_activity_summary": written("activity_summary", i.activity_summary),
+        "int_deal_line_item_summary": written("line_item_summary", R.deal_line_item_summary(i.line_items)),
+    })

@@ -18,6 +18,7 @@ from dealflow.operators import features as FE
 from dealflow.operators import marts as M
 from dealflow.operators import reports as RP
 from dealflow.operators import rollups as R
+from dealflow.operators.versions import deal_versions
 from dealflow.sources.crm import read_raw
 
 
@@ -71,6 +72,11 @@ class CrmInputs:
     def contracts(self) -> DataFrame:
         return self.silver("stg_crm_contracts")
 
+    @cached_property
+    def versions(self) -> DataFrame:
+        """When the warehouse held which version of each deal as current."""
+        return deal_versions(self.raw("crm_opportunity_changes"))
+
     @cached_property
     def ml_history(self) -> DataFrame:
         return self.raw("ml_predictions")

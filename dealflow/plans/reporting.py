@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from dealflow import config
 from dealflow.operators import reports as RP
-from dealflow.operators import slicing
+from dealflow.operators import rollups as R
+from dealflow.operators import slicing, versions
 from dealflow.plans.inputs import CrmInputs
 
 
@@ -186,3 +187,15 @@ def status_bands(spark: SparkSession, data_dir: str, bands: DataFrame | None = N
             F.lit(name).alias("measure"), F.col(subject).alias("subject"), F.col(name).cast("double").alias("value"))
         values = rows if values is None else values.unionAll(rows)
     return slicing.with_status(values, bands if bands is not None else spark.createDataFrame(slicing.BANDS, slicing.BAND_SCHEMA))
+
+
+def month_end_open_value(spark: SparkSession, data_dir: str, as_of: _dt.date = config.AS_OF) -> DataFrame:
+    """Open value per division at each month end as it was known then, and what moved it."""
+    i = CrmInputs(spark, data_dir, as_of)
+    return versions.month_end_open_value(i.versions, i.opportunities, as_of)
+
+
+def agent_division_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed and won deals and win rate of each agent per division, with the specialist flag."""
+    i = CrmInputs(spark, data_dir)
+    return R.agent_division_rates(i.opportunities, i.users)

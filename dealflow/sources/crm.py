@@ -7,6 +7,8 @@ loads the same way. Nothing is cleaned here; that is the silver layer's job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +70,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("payment_terms", S), ("signed_date", S), ("contract_status", S), ("has_royalty_clause", L),
         ("royalty_pct", D), ("royalty_threshold_usd", D), ("number_of_revisions", L),
     ),
+    "crm_opportunity_changes": _schema(
+        ("opportunity_id", S), ("version_no", L), ("extracted_at", T.TimestampNTZType()), ("stage", S),
+        ("amount", D), ("discount_pct", D), ("expected_close_date", S), ("is_won", D), ("is_open", L),
+    ),
     "ml_predictions": _schema(
         ("opportunity_id", S), ("prediction_date", T.DateType()), ("model_version", S),
         ("win_probability", D), ("win_predicted", B), ("probability_band", S),
@@ -154,3 +160,38 @@ def ingest_csv_dir(spark: SparkSession, folder: str, bronze_dir: str) -> dict[st
         read_csv_extract(spark, f"{folder.rstrip('/')}/{name}.csv", name).write.mode("overwrite").parquet(target)
         out[name] = spark.read.parquet(target)
     return out
+
+
+NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+#: Types a text column may turn out to have, the first that fits all its values being taken.
+INFERRED_TYPES = ["bigint", "double", "boolean", "date", "timestamp", "string"]
+
+
+def fitting_types(value: Column) -> Column:
+    """The types that a non-empty text fits, one bit each in the order of ``INFERRED_TYPES``."""
+    day = value.rlike(DAY) & F.try_to_date(F.left(value, F.lit(10)), "yyyy-MM-dd").isNotNull()
+    time = value.rlike(DAY + r"[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?$") & value.try_cast("timestamp_ntz").isNotNull()
+    fits = [value.rlike("^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull(), value.rlike(NUMBER), value.rlike("^(?i:true|false)$"),
+            day & (F.length(value) == 10), day & time, F.lit(True)]
+    return reduce(Column.bitwiseOR, [F.when(fit, 1 << i).otherwise(0) for i, fit in enumerate(fits)])
+
+
+def infer_schema(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """Column names and types of ``<name>.csv`` in ``folder``, derived from all values of the whole files.
+
+    A column has the first of ``INFERRED_TYPES`` that every non-empty value fits,
+    so one value that doesn't fit changes it. Columns without values are strings.
+    The types that fit are intersected within each task and then between tasks.
+    Returns table_name, column_name in lower case, position from 1, data_type.
+    """
+    parts = []
+    for name in names:
+        rows = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{folder.rstrip('/')}/{name}.csv")
+        texts = [F.col(f"`{c}`") for c in rows.columns]
+        fit = rows.agg(*[F.bit_and(F.when(F.length(c) > 0, fitting_types(c))).alias(f"_{i}") for i, c in enumerate(texts)])
+        parts.append(fit.select(F.inline(F.array(*[F.struct(
+            F.lit(name).alias("table_name"), F.lit(c.lower()).alias("column_name"), F.lit(i + 1).alias("position"), F.col(f"_{i}").alias("fits"))
+            for i, c in enumerate(rows.columns)]))))
+    first = [F.when(F.col("fits").bitwiseAND(1 << i) != 0, kind) for i, kind in enumerate(INFERRED_TYPES)]
+    return reduce(DataFrame.unionAll, parts).select("table_name", "column_name", "position", F.coalesce(*first, F.lit("string")).alias("data_type"))

@@ -29,7 +29,7 @@ from dealflow.functions.frames import empty_frame
 from dealflow.operators.clean import clean_activities
 from dealflow.operators.rollups import deal_activity_summary
 from dealflow.sources.crm import RAW_SCHEMAS
-from dealflow.streaming.upsert import BUCKET, MARKER, bucket_of, read_buckets, read_table, replace_buckets, \
+from dealflow.streaming.upsert import BUCKET, MARKER, bucket_of, finish_switches, read_buckets, read_table, replace_buckets, \
     table_exists
 
 BUCKETS = 64
@@ -52,6 +52,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, as_of: _dt.d
                   buckets: int = BUCKETS) -> None:
     by_act, by_deal, summary = f"{root}/winners_by_activity", f"{root}/winners_by_deal", f"{root}/summary"
     staging = f"{root}/staging"
+    for table in (by_deal, summary, by_act):
+        finish_switches(spark, table, staging)
     b = batch.select(*RAW_COLS, X.norm_id("activity_id").alias("_aid"), X.norm_id("opportunity_id").alias("_deal"))
     b = b.withColumn(BUCKET, bucket_of("_aid", buckets)).withColumn(MARKER, F.lit(None).cast("boolean"))
     touched_a = b.select(BUCKET).distinct()
