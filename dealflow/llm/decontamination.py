@@ -212,10 +212,10 @@ def without_leaks(docs: DataFrame, items: DataFrame, max_edits: float = 0.1, lea
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             finder = Finder(some, max_edits, least_bytes)
             for batch in batches:
-                stays = np.ones(batch.num_rows, bool)
                 for first, texts in slices(batch["text"]):
-                    stays[[first + row for row, *_ in finder.find(texts)]] = False
-                yield batch.filter(pa.array(stays))
+                    stays = np.ones(len(texts), bool)
+                    stays[[row for row, *_ in finder.find(texts)]] = False
+                    yield batch.slice(first, len(texts)).filter(pa.array(stays))
         return run
 
     return reduce(lambda left, some: left.mapInArrow(clean(some), docs.schema), _at_once(items), docs)
