@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from dealflow import config
 from dealflow.functions import columns as X
+from dealflow.functions.frames import attach_row
 
 # Twelve features whose won/lost distributions are compared.
 SIGNAL_FEATURES = [
@@ -143,8 +144,14 @@ def _moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r of every column pair over rows where both are present; NULL when
-    either side is constant there."""
+    either side is constant there.
+
+    Values count from their column's minimum, so large ones with little spread keep
+    their precision and a constant column has no variance at all.
+    """
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    data = attach_row(data, data.agg(*[F.min(c).alias(f"_low_{c}") for c in cols])).select(
+        *[(F.col(c) - F.col(f"_low_{c}")).alias(c) for c in cols])
     sums = data.mapInPandas(_moments, MOMENT_SCHEMA).groupBy("i", "j").agg(
         *[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]]
     )
@@ -152,7 +159,9 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     cov = F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")
     vx = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     vy = F.col("n") * F.col("syy") - F.col("sy") * F.col("sy")
-    r = F.when((vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    # What is left of a constant by rounding is no spread.
+    spread = (vx > 1e-12 * F.col("n") * F.col("sxx")) & (vy > 1e-12 * F.col("n") * F.col("syy"))
+    r = F.when(spread, cov / F.sqrt(vx) / F.sqrt(vy))
     return sums.select(
         names[F.col("i")].alias("feature_a"), names[F.col("j")].alias("feature_b"),
         F.col("n").cast("long").alias("n"), F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r"),

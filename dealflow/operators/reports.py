@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dealflow import config
 from dealflow.functions import columns as X
-from dealflow.functions.frames import attach_row
+from dealflow.functions.frames import attach_row, with_rank
 
 def is_closed():
     return F.col("is_won").isNotNull()
@@ -208,9 +208,8 @@ def deal_briefing(opps: DataFrame, latest: DataFrame, users_dim: DataFrame, acco
 
 def agent_leaderboard(users_dim: DataFrame, min_won: int = config.LEADERBOARD_MIN_WON) -> DataFrame:
     eligible = users_dim.where(F.col("total_won_deals") >= min_won)
-    w = Window.orderBy(F.col("overall_win_rate").desc(), F.col("user_id").asc())
-    return eligible.select(
-        "user_id", F.row_number().over(w).alias("leaderboard_rank"), "full_name", "division",
+    return with_rank(eligible, "leaderboard_rank", "overall_win_rate", "user_id").select(
+        "user_id", "leaderboard_rank", "full_name", "division",
         "seniority_level", "overall_win_rate", "trailing_12m_win_rate", "current_open_deals",
         "avg_days_to_close_won", "total_won_deals",
     )
@@ -431,9 +430,8 @@ def model_agreement(comparison: DataFrame) -> DataFrame:
 
 def disagreement_review(comparison: DataFrame) -> DataFrame:
     flagged = comparison.where(F.col("disagreement_flag"))
-    w = Window.orderBy(F.col("probability_delta").desc(), F.col("opportunity_id").asc())
-    return flagged.select(
-        F.row_number().over(w).alias("review_rank"), "opportunity_id", "xgb_win_probability",
+    return with_rank(flagged, "review_rank", "probability_delta", "opportunity_id").select(
+        "review_rank", "opportunity_id", "xgb_win_probability",
         "xgb_probability_band", "llm_win_probability", "llm_probability_band", "probability_delta",
         "higher_confidence_model", "llm_reasoning",
     )
