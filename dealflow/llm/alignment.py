@@ -47,16 +47,21 @@ class PieceModel:
         self.by_word = all("▁" not in name.lstrip("▁") for name in names)
         self.words: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; the model puts a blank before a text."""
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit integers; the model puts a blank before the text."""
+        words = text.split(" ")
+        if not self.by_word or "" in words:
+            return array("I", self.model.encode(text)).tobytes()
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        split = [text.split(" ") if self.by_word else [""] for text in texts]
-        new = list(set().union(*split) - self.words.keys())
-        self.words |= {word: array("I", ids).tobytes() for word, ids in zip(new, self.model.encode(new, num_threads=1), strict=True)}
-        # Blanks in a row are tokens of their own.
-        return [array("I", self.model.encode(text)).tobytes() if "" in words else b"".join(map(self.words.__getitem__, words))
-                for text, words in zip(texts, split, strict=True)]
+        ids = list(map(self.words.get, words))
+        if None in ids:
+            new = {word: b"" for word, known in zip(words, ids, strict=True) if known is None}
+            for word in new:
+                new[word] = array("I", self.model.encode(word)).tobytes()
+            self.words |= {word: known for word, known in new.items() if len(word) <= 64}
+            ids = [new[word] if known is None else known for word, known in zip(words, ids, strict=True)]
+        return b"".join(ids)
 
 
 def diagonal_cuts(a: np.ndarray, b: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,13 +130,14 @@ class Aligner:
         """For each text: tokens in A and in B, groups, the groups written out,
         the different links (id in A times B's size plus id in B) and how often each occurs."""
         found_a, found_b, kept = [], [], np.zeros(len(texts), bool)
-        plain = [data.decode() for data in texts]
-        for n, (text, in_pieces) in enumerate(zip(plain, self.pieces.encode(plain), strict=True)):
-            a, b = (np.frombuffer(ids, "<u4").astype(np.int64) for ids in (self.bytewise.encode(" " + text), in_pieces))
-            if text and self.a.covers(a, b" " + texts[n]) and self.b.covers(b, b" " + texts[n]):
-                kept[n] = True
-                found_a.append(a)
-                found_b.append(b)
+        for n, data in enumerate(texts):
+            if data:
+                text = data.decode()
+                a, b = (np.frombuffer(ids, "<u4").astype(np.int64) for ids in (self.bytewise.encode(" " + text), self.pieces.encode(text)))
+                if self.a.covers(a, b" " + data) and self.b.covers(b, b" " + data):
+                    kept[n] = True
+                    found_a.append(a)
+                    found_b.append(b)
         # Both cover the same bytes of every text, so all texts are merged as one.
         none = [np.zeros(0, np.int64)]
         a, b = np.concatenate(none + found_a), np.concatenate(none + found_b)

@@ -141,11 +141,6 @@ class Bpe:
         return b"".join(self.special[p].to_bytes(4, "little") if p in self.special else self._plain(p)
                         for p in self.find_special.split(text))
 
-    def forget(self) -> None:
-        """Drop what was remembered of words and token pairs, some hundred MB of a long task."""
-        self.words.clear()
-        self.compatible.cache_clear()
-
     def decode(self, ids: bytes) -> str:
         i = np.frombuffer(ids, "<u4")
         starts, lengths = self.offsets[i], self.offsets[i + 1] - self.offsets[i]
@@ -179,7 +174,6 @@ def round_trip(docs: DataFrame, spec: str) -> DataFrame:
                     pa.array([hashlib.sha256(i).hexdigest() for i in ids]), pa.array(texts, pa.string()),
                     pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts]),
                 ], names=["doc_id", "n_tokens", "ids", "ids_sha256", "decoded", "decoded_sha256"])
-        coder.forget()  # the worker may go on with tasks of other stages
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
