@@ -1,6 +1,7 @@
 """Corpus operators against brute force and round trips, on small made-up rows."""
 
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -236,6 +237,65 @@ def test_quality_limit_of_a_language_with_few_trusted_texts(spark):
         assert sum(judged[i]["kept"] for i in few) >= 4
 
 
+def plain_perplexity(trusted, text, order=quality.ORDER):
+    """Interpolated Kneser-Ney perplexity by dictionaries, as the textbook states it."""
+    pad = chr(quality.START) * (order - 1)
+    counts = {order: Counter((pad + t)[i : i + order] for t in trusted for i in range(len(t)))}
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(run[1:] for run in counts[k + 1])
+    less = {}
+    for k, of in counts.items():
+        n = [max(sum(c == i for c in of.values()), 1) for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        less[k] = [max(0.05, min(i + 0.95, i + 1 - (i + 1) * y * n[i + 1] / n[i])) for i in range(3)]
+
+    def p(run):
+        if not run:
+            return 1 / (len(counts[1]) + 1)
+        after = [(r, c) for r, c in counts[len(run)].items() if r[:-1] == run[:-1]]
+        if not after:
+            return p(run[1:])
+        cut = {r: min(c, less[len(run)][min(c, 3) - 1]) for r, c in after}
+        total = sum(c for _, c in after)
+        return (dict(after).get(run, 0) - cut.get(run, 0) + sum(cut.values()) * p(run[1:])) / total
+
+    return math.exp(-sum(math.log(p((pad + text)[i : i + order])) for i in range(len(text))) / len(text))
+
+
+@pytest.mark.parametrize("frequent", [0, 300, 10**6])
+def test_perplexity_equals_plain_kneser_ney(spark, monkeypatch, frequent):
+    monkeypatch.setattr(quality, "BLOCK", 7)
+    # Made-up texts in two scripts; the second half is unknown to the model.
+    trusted = ["the cat sat on the mat", "a cat and a hat", "the hat sat", "猫坐在垫子上，猫在睡觉", "a"]
+    texts = [*trusted, "the mat sat on a cat", "ZZ #1", "垫子在猫上", "\x00 odd \x02", "", None, "the cat sat on the mat"]
+    docs = rows(spark, texts).withColumn("lang", F.lit("xx"))
+    known = spark.createDataFrame([(t,) for t in trusted], "text string")
+    got = {r["doc_id"]: r["perplexity"] for r in quality.perplexities(docs, known, frequent).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        assert got[i] == (pytest.approx(plain_perplexity(trusted, text.replace("\x00", "\x01")), rel=1e-4) if text else None)
+
+
+def test_shuffled_words_read_worse(spark):
+    rng = random.Random(4)
+    # Made-up sentences of a small grammar, in English and Chinese.
+    parts = [(" ", ["my", "your"], ["dog", "aunt", "boat"], ["sees", "finds"], ["the", "no"], ["river", "garden"]),
+             ("", ["我的", "你的"], ["小狗", "阿姨"], ["看见", "找到"], ["那条", "一个"], ["河流", "花园"])]
+    made = [[rng.choice(words) for words in part[1:]] for part in parts for _ in range(60)]
+    blank = [part[0] for part in parts for _ in range(60)]
+    shuffled = [[w[i] for i in (4, 2, 0, 3, 1)] for w in made]
+    docs = rows(spark, [b.join(w) for b, w in zip(blank * 2, made + shuffled)]).withColumn("lang", F.lit("xx"))
+    got = {r["doc_id"]: r["perplexity"] for r in quality.perplexities(docs, docs.filter("doc_id < 120 AND doc_id % 2 = 0")).collect()}
+    assert all(got[i] < got[i + 120] for i in range(120))
+
+
+def test_quality_of_empty_tables(spark):
+    docs = rows(spark, ODD).withColumn("lang", F.lit("xx"))
+    none = spark.createDataFrame([], "doc_id long")
+    assert quality.judge_quality(docs, none).filter("kept").count() == len(ODD)
+    assert quality.judge_quality(docs.limit(0), none).count() == 0
+
+
 def test_items_without_blanks_are_found(spark):
     # Made-up questions with answers: in Chinese, and of two very long words.
     asked = ["哪座山是世界上最高的山？珠穆朗玛峰", "donaudampfschifffahrts gesellschaftskapitän"]
