@@ -35,14 +35,26 @@ def _total(turns: Column, field: str) -> Column:
     return F.aggregate(turns, F.lit(0).cast("long"), lambda total, t: total + t[field])
 
 
-def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> DataFrame:
+def guessed_tokens(text: Column) -> Column:
+    """About how many tokens a byte-level vocabulary makes of ``text``, rather too many than too few.
+
+    Four characters of plain English make a token. Others take up to one for each
+    of their bytes, of which those beyond the first are counted in full.
+    """
+    return F.ceil(F.length(text) / 4) + F.octet_length(text) - F.length(text)
+
+
+def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tokens: str | None = None) -> DataFrame:
     """Format ``turns`` (conv_id, turn, role, text) as windows of ``budget`` tokens.
 
-    A token is taken as four characters of the written turn. Of the budget, the
-    turns repeated as history may take up to ``history`` tokens. A turn that is
-    larger than what is left for new turns gets a window of its own and is not
-    cut. Null roles and texts count as empty; turns that repeat a number are
-    all written, ordered by role and text. A null conv_id is a conversation.
+    The column named by ``tokens`` holds the number of tokens of each text; where it
+    is null or none is named, ``guessed_tokens`` counts. The marks and role of a
+    turn count as a token for every two characters. Of the budget, the turns
+    repeated as history may take up to ``history`` tokens. A turn that is larger
+    than what is left for new turns gets a window of its own and is not cut.
+
+    Null roles and texts count as empty; turns that repeat a number are all
+    written, ordered by role and text. A null conv_id is a conversation.
 
     Returns per window: conv_id, window (from 0), text, repeated (how many turns
     at its start stood in earlier windows) and loss, an array of (start, length)
@@ -51,9 +63,11 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 512) -> Da
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     head = F.concat(F.lit(BEGIN), escape(role), F.lit(SAYS))
     piece = F.concat(head, escape(text), F.lit(END))
+    counted = F.coalesce(F.col(tokens) if tokens else F.lit(None), guessed_tokens(escape(text)))
+    marks = F.ceil((F.octet_length(head) + len(END)) / 2)
     rows = turns.select("conv_id", F.struct(
         "turn", role.alias("role"), piece.alias("piece"), F.length(head).alias("head"),
-        F.length(piece).cast("long").alias("chars"), F.ceil(F.length(piece) / 4).alias("tokens"),
+        F.length(piece).cast("long").alias("chars"), (counted + marks).cast("long").alias("tokens"),
     ).alias("t"))
     chats = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
 

@@ -105,7 +105,7 @@ def test_chat_windows(spark):
     says = ["be brief", "<turn>user<says>hi</turn>\n", r"\l \b \\ <", None, "", "ok " * 50, "ü", "end"]
     turns = [(1, i, r, t, "x") for i, (r, t) in enumerate(zip(["system", *["user", "assistant"] * 4], says, strict=False))] + [(None, 0, None, None, "x")]
     chats = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, window string")
-    windows = chat_windows.chat_windows(chats, budget=40, history=12)
+    windows = chat_windows.chat_windows(chats, budget=80, history=24)
     assert windows.filter("conv_id = 1").count() > 2
     assert all(w["text"].startswith("<turn>system<says>be brief") for w in windows.filter("conv_id = 1").collect())
     back = {r["conv_id"]: r for r in chat_windows.read_windows(windows).collect()}
@@ -114,6 +114,21 @@ def test_chat_windows(spark):
     assert [tuple(t) for t in back[None]["turns"]] == [("", "")]
 
 
+@pytest.mark.parametrize("counted", [True, False])
+def test_windows_keep_their_budget(spark, spec, counted):
+    from tokenizers import Tokenizer
+
+    library, budget = Tokenizer.from_str(spec), 300
+    # Made-up turns in three scripts.
+    says = ["哪座山是世界上最高的山？是珠穆朗玛峰。", "Какая гора самая высокая в мире? Это Эверест.", "Which mountain is the highest one in the world?"]
+    turns = [(c, i, ("user", "assistant")[i % 2], text * (1 + i % 3)) for c, text in enumerate(says) for i in range(40)]
+    turns = [(*t, len(library.encode(t[3], add_special_tokens=False).ids)) for t in turns]
+    chats = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, size long")
+    windows = chat_windows.chat_windows(chats, budget, 50, "size" if counted else None).collect()
+    used = [len(library.encode(w["text"], add_special_tokens=False).ids) for w in windows]
+    assert max(used) <= budget and (not counted or sorted(used)[len(used) // 2] > budget / 2)
+
+
 def test_url_rules_and_reputation(spark):
     urls = [("http://A.Example.com/en/1", None), ("x://www.example.com/en/", None), ("http://example.com?/en/", None), (None, None), ("no url", None)]
     urls += [("http://good.org/", True)] * 60 + [("http://bad.org/", False)] * 60 + [("http://new.org/a", None)]
