@@ -158,22 +158,22 @@ class Costs:
         return found
 
 
-def split_by_use(model: DataFrame, frequent: int) -> tuple[pd.DataFrame, DataFrame]:
+def split_by_use(model: DataFrame, frequent: int) -> tuple[pa.Table, DataFrame]:
     """The ``frequent`` most frequent rows of ``model`` at most, and the table of the others."""
     size = F.floor(F.log2("n") * 8)
     # One row for each size, of which there are some hundreds.
     sizes = model.groupBy(size.alias("size")).count().orderBy(F.desc("size")).toPandas()
     fits = sizes["size"][sizes["count"].cumsum() <= frequent]
     least = int(fits.min()) if len(fits) else 1 << 20
-    return model.filter(size >= least).select("number", "whole").toPandas(), model.filter(size < least)
+    return model.filter(size >= least).select("number", "whole").toArrow(), model.filter(size < least)
 
 
 def marks(rare: DataFrame) -> np.ndarray:
     """Bits of which those of the numbers in ``rare`` are set."""
     place = F.pmod("number", F.lit(MARKS * 64))
-    words = rare.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(number, 64)))")).alias("bits")).toPandas()
+    words = rare.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(number, 64)))")).alias("bits")).toArrow()
     table = np.zeros(MARKS, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table.view(np.uint64)
 
 
@@ -223,7 +223,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, frequent: int = FREQUENT)
     """
     model, unseen = learn(trusted)
     held, rare = split_by_use(model, frequent)
-    shared = docs.sparkSession.sparkContext.broadcast((held["number"].to_numpy(np.int64).view(np.uint64), held["whole"].to_numpy(np.float32), marks(rare)))
+    shared = docs.sparkSession.sparkContext.broadcast((held["number"].to_numpy().view(np.uint64), held["whole"].to_numpy().astype(np.float32), marks(rare)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, values, marked = shared.value
