@@ -12,6 +12,9 @@ from dealflow.llm import (alignment, bpe, decontamination, exact_dedup, ngram_jo
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
+#: Common suffixes of two labels under which anyone can register a domain.
+SUFFIXES = ["ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.jp", "ne.jp", "or.jp",
+            "co.kr", "com.ar", "com.br", "com.cn", "com.hk", "com.mx", "com.sg", "com.tr", "com.tw", "com.ua", "co.il", "co.id"]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,7 +55,7 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("doc_id").alias("shown"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
     pages = table(spark, data_dir, "pages").select(
         "page_id", "url", F.expr("try_cast(regexp_extract(url, '://[^?#]*/([0-9]+)', 1) AS bigint)").alias("shown"))
-    return url_filter.judge_urls(pages.join(labels, "shown", "left"), URL_RULES)
+    return url_filter.judge_urls(pages.join(labels, "shown", "left"), URL_RULES, suffixes=SUFFIXES)
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

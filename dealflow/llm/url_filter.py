@@ -35,6 +35,11 @@ def suffix_of(host: Column, suffixes: Sequence[str] = ()) -> Column:
     return F.coalesce(*found, F.substring_index(host, ".", -1))
 
 
+def name_of(host: Column) -> Column:
+    """The host's name, without a user before it or a port after it."""
+    return F.regexp_replace(host, r"^.*@|:[0-9]*$", "")
+
+
 def domain_of(host: Column, suffix: Column) -> Column:
     """The suffix and the label before it."""
     rest = F.substr(host, F.lit(1), F.length(host) - F.length(suffix) - 1)
@@ -78,9 +83,9 @@ def host_reputation(pages: DataFrame, suffixes: Sequence[str] = (), z: float = 1
     less ``z`` posterior standard deviations. Without any labelled page, the
     mean is a half. Grows with the number of hosts, not of pages.
     """
-    suffix = suffix_of(F.col("host"), suffixes)
+    name = name_of(F.col("host"))
     hosts = saved(pages.groupBy("host").agg(F.count("good").alias("n"), F.count_if("good").alias("good"))
-                  .withColumn("suffix", suffix).withColumn("domain", domain_of(F.col("host"), F.col("suffix"))), "hosts")
+                  .withColumn("suffix", suffix_of(name, suffixes)).withColumn("domain", domain_of(name, F.col("suffix"))), "hosts")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = ((total["good"] or 0) + 1) / ((total["n"] or 0) + 2)
     counts = F.sum("n").alias("n"), F.sum("good").alias("good")

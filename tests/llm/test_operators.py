@@ -277,6 +277,14 @@ def plain_perplexity(trusted, text, order=quality.ORDER):
     return math.exp(-sum(math.log(p((pad + text)[i : i + order])) for i in range(len(text))) / len(text))
 
 
+def test_reputation_is_shared_within_a_domain_only(spark):
+    # Made-up hosts: two sites below one public suffix, each with an unlabelled host or port.
+    hosts = [("good.co.uk", True)] * 40 + [("bad.co.uk", False)] * 40 + [(h, None) for h in ("www.good.co.uk", "bad.co.uk:8080", "me@good.co.uk:80")]
+    pages = spark.createDataFrame(hosts, "host string, good boolean")
+    mean = {r["host"]: r["mean"] for r in url_filter.host_reputation(pages, queries.SUFFIXES).collect()}
+    assert mean["www.good.co.uk"] > 0.8 and mean["me@good.co.uk:80"] > 0.8 and mean["bad.co.uk:8080"] < 0.2
+
+
 @pytest.mark.parametrize("frequent", [0, 300, 10**6])
 def test_perplexity_equals_plain_kneser_ney(spark, monkeypatch, frequent):
     monkeypatch.setattr(quality, "BLOCK", 7)
