@@ -6,8 +6,10 @@ import math
 import os
 import shutil
 import tempfile
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,6 +146,21 @@ def test_exact_neighbours_match_brute_force(spark):
     assert sorted((r["opportunity_id"], r["rank"], r["neighbour_id"]) for r in got) == sorted(want)
 
 
+def test_neighbour_search_memory_does_not_grow_with_the_pairs():
+    """6,000 x 6,000 distances take 288 MB; a task holds those of a few queries at a time."""
+    rng = np.random.default_rng(5)
+    rows = pa.table({"opportunity_id": [f"D{i:05d}" for i in range(6000)],
+                     "embedding": pa.array(list(rng.normal(size=(6000, 8)).astype("float32")), pa.list_(pa.float32())),
+                     "is_won": pa.array([0, 1] * 3000, pa.int32())})
+    tracemalloc.start()
+    try:
+        found = RT._block_kernel(3)(rows, rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.num_rows == 18_000 and peak < 100e6
+
+
 def test_bucketed_upsert_is_order_free_and_idempotent(spark):
     rows = [("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), ("c", None, "n"), ("c", 1, "m"), ("b", 2, "zz")]
     df = spark.createDataFrame(rows, "k string, v int, s string")
