@@ -161,6 +161,15 @@ def test_neighbour_search_memory_does_not_grow_with_the_pairs():
     assert found.num_rows == 18_000 and peak < 100e6
 
 
+def test_approximate_neighbours_find_nine_of_ten(spark):
+    rng = np.random.default_rng(11)
+    rows = [(f"C{i:04d}", v.tolist(), i % 2) for i, v in enumerate(rng.normal(size=(3000, 24)))]
+    c, q = (spark.createDataFrame(part, "opportunity_id string, embedding array<float>, is_won int") for part in (rows, rows[::10]))
+    exact, approx = ({(r["opportunity_id"], r["neighbour_id"]) for r in found.collect()}
+                     for found in (RT.similar_deals(q, c), RT.similar_deals_approx(q, c, cells=50)))
+    assert len(exact) == len(approx) == 300 * 12 and len(exact & approx) >= 0.9 * len(exact)
+
+
 def test_bucketed_upsert_is_order_free_and_idempotent(spark):
     rows = [("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), ("c", None, "n"), ("c", 1, "m"), ("b", 2, "zz")]
     df = spark.createDataFrame(rows, "k string, v int, s string")
