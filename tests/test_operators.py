@@ -18,6 +18,7 @@ from dealflow.functions import columns as X
 from dealflow.operators import clean as C
 from dealflow.operators import marts as M
 from dealflow.operators import metrics as MT
+from dealflow.operators import model as MD
 from dealflow.operators import replies as RP
 from dealflow.operators import retrieval as RT
 from dealflow.sources import files
@@ -170,6 +171,24 @@ def test_approximate_neighbours_find_nine_of_ten(spark):
     assert len(exact) == len(approx) == 300 * 12 and len(exact & approx) >= 0.9 * len(exact)
 
 
+def test_early_stopping_fits_each_search_once(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(400, 2))
+    rows = [(float(a), float(b), int(a + b + e > 0)) for (a, b), e in zip(x, rng.normal(size=400))]
+    df = spark.createDataFrame(rows, "a double, b double, target_is_won int")
+    valid = df.limit(100).withColumn("label", F.col("target_is_won").cast("double"))
+    fitted, make = [], MD.make_pipeline
+    monkeypatch.setattr(MD, "make_pipeline", lambda cols, rounds, *rest: fitted.append(rounds) or make(cols, rounds, *rest))
+    # Without patience to spare, the best round lies before the last one fitted.
+    params = MD.config.GBT_PARAMS | {"step_size": 1.0, "max_rounds": 12, "patience": 2, "feature_subset": "all"}
+    noisy = valid.withColumn("label", 1 - F.col("label"))
+    result = MD.fit_early_stopping(df, noisy, ["a", "b"], params, first_rounds=6)
+    assert fitted == [6] and result.best_round < 6
+    again = make(["a", "b"], result.best_round, params).fit(MD.with_weights(df).repartition(1))
+    kept, refitted = ([r["margin"] for r in MD.predict_proba(m, df).orderBy("a").collect()] for m in (result.model, again))
+    assert kept == pytest.approx(refitted)
+
+
 def test_bucketed_upsert_is_order_free_and_idempotent(spark):
     rows = [("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), ("c", None, "n"), ("c", 1, "m"), ("b", 2, "zz")]
     df = spark.createDataFrame(rows, "k string, v int, s string")
