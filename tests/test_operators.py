@@ -162,6 +162,16 @@ def test_neighbour_search_memory_does_not_grow_with_the_pairs():
     assert found.num_rows == 18_000 and peak < 100e6
 
 
+def test_equal_distances_are_ranked_by_id():
+    """The rows hold the same numbers in other orders, so all are as far from a vector of ones."""
+    rng = np.random.default_rng(2)
+    vector = rng.random(64)
+    corpus = pa.table({"opportunity_id": [f"C{i:03d}" for i in range(200)],
+                       "embedding": [rng.permutation(vector).tolist() for _ in range(200)], "is_won": [1] * 200})
+    query = pa.table({"opportunity_id": ["Q"], "embedding": [[1.0] * 64]})
+    assert RT._block_kernel(5)(query, corpus)["neighbour_id"].to_pylist() == [f"C{i:03d}" for i in range(5)]
+
+
 def test_approximate_neighbours_find_nine_of_ten(spark):
     rng = np.random.default_rng(11)
     rows = [(f"C{i:04d}", v.tolist(), i % 2) for i, v in enumerate(rng.normal(size=(3000, 24)))]
