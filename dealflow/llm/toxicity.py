@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.tables import saved
+from dealflow.llm.tables import broadcast_if_small, saved
 
 #: Letters that a sign may stand for.
 LOOKALIKES = {"4": "a", "@": "a", "8": "b", "(": "c", "3": "e", "6": "g", "9": "g", "1": "il", "!": "il", "|": "il",
@@ -47,6 +47,8 @@ SIGN_RUN = re.compile(r"(\W)\1+$")
 EDGES = ".,;:?\"'()[]{}<>&%#*-_/\\"
 #: Words whose scores a task remembers, some 50 MB of them; all are dropped when there are more.
 REMEMBERED = 300_000
+#: A word that makes up less than one in so many words isn't known by its own count.
+RARE = 1_000_000
 
 
 def symbols(text: str) -> np.ndarray:
@@ -76,10 +78,16 @@ def trigram_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def word_counts(texts: DataFrame) -> dict[str, int]:
-    """How often the words of two or more letters stand in ``texts``, for those that do so five times or more."""
-    words = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word")).filter("length(word) > 1")
-    return {r["word"]: r["count"] for r in words.groupBy("word").count().filter("count >= 5").collect()}
+def word_counts(docs: DataFrame) -> dict[str, int]:
+    """How often the words of two or more letters stand in all texts of ``docs``.
+
+    Words found fewer than five times, or less than once in ``RARE`` words, are
+    left to the character model, so the result has at most ``RARE`` words.
+    """
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}]+")).alias("word")).filter("length(word) > 1")
+    counted = saved(words.groupBy("word").count().filter("count >= 5"), "word-counts")
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    return {r["word"]: r["count"] for r in counted.filter(F.col("count") >= total / RARE).collect()}
 
 
 class Restorer:
@@ -164,32 +172,43 @@ def forms(word: str) -> list[str]:
     return [word, *("^" + word[:n] for n in range(3, min(len(word), 9)))]
 
 
-def learn_lexicon(labelled: DataFrame, restorer: Restorer, least: float = 2.0, z: float = 3.5) -> dict[str, float]:
-    """Weights of words and beginnings from ``labelled`` (text, toxic), those of ``least`` or more.
+def labelled_words(texts: DataFrame, restorer: Restorer) -> DataFrame:
+    """How often each word, as it is written, stands in the toxic and in the other ``texts``: toxic, word, n."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter((toxic, word) for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"], strict=True)
+                             for word in words_of(text.as_py() or "", restorer))
+            yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in counts], pa.int32()), pa.array([w for _, w in counts], pa.string()),
+                                              pa.array(list(counts.values()), pa.int64())], names=["toxic", "word", "n"])
+
+    return texts.select("toxic", "text").mapInArrow(count, "toxic int, word string, n long").groupBy("toxic", "word").agg(F.sum("n").alias("n"))
+
+
+def learn_lexicon(texts: DataFrame, words: DataFrame, restorer: Restorer, least: float = 2.0, z: float = 3.5) -> dict[str, float]:
+    """Weights of words and beginnings from ``texts`` (text, toxic) and their ``labelled_words``, those of ``least`` or more.
 
     A weight is taken at the lower Wilson bound, at ``z``, of the toxic share of places.
     """
-    texts = labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
-
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = lru_cache(REMEMBERED // 4)(lambda word: plain_word(word, restorer))
         for batch in batches:
             seen = set()
             for text in batch["text"]:
-                words = ["", *(plain_word(w, restorer) for w in words_of(text.as_py() or "", restorer))]
-                seen.update(pairwise(words))
-            found = [(form, f"{before} {word}") for before, word in seen if len(word) > 2 for form in ["", *forms(word)]]
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in range(2)], names=["form", "place"])
+                seen.update(pairwise(["", *map(plain, words_of(text.as_py() or "", restorer))]))
+            found = [place for place in seen if len(place[1]) > 2]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in range(2)], names=["before", "word"])
 
-    # Places are only told apart, so their hashes will do.
-    toxic = {r["form"]: r["n"] for r in texts.filter("toxic = 1").mapInArrow(places, "form string, place string")
-             .select("form", F.xxhash64("place").alias("place")).distinct().groupBy("form").agg(F.count("*").alias("n"))
-             .filter("n >= 5").collect()}
+    # Places are only told apart, so their hashes will do. The form "" counts them all.
+    beginnings = F.expr("if(length(word) > 3, transform(sequence(3, least(length(word) - 1, 8)), n -> '^' || left(word, n)), array())")
+    toxic = {r["form"]: r["n"] for r in texts.filter("toxic = 1").select("text").mapInArrow(places, "before string, word string")
+             .select("word", F.xxhash64("before", "word").alias("place")).distinct()
+             .select(F.explode(F.concat(F.array(F.lit(""), "word"), beginnings)).alias("form")).groupBy("form").agg(F.count("*").alias("n"))
+             .filter("n >= 5 OR form = ''").collect()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Counter(w for text in batch["text"] for w in words_of(text.as_py() or "", restorer))
             counts: Counter = Counter()
-            for word, n in words.items():
+            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True):
                 plain = plain_word(word, restorer)
                 if len(plain) > 2:
                     for form in ["", *forms(plain)]:
@@ -197,7 +216,7 @@ def learn_lexicon(labelled: DataFrame, restorer: Restorer, least: float = 2.0, z
                             counts[form] += n
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["form", "n"])
 
-    clean = {r["form"]: r["n"] for r in texts.filter("toxic = 0").mapInArrow(count, "form string, n long")
+    clean = {r["form"]: r["n"] for r in words.filter("toxic = 0").select("word", "n").mapInArrow(count, "form string, n long")
              .groupBy("form").agg(F.sum("n").alias("n")).collect()}
     # A beginning whose toxic places are mostly those of one longer beginning says nothing of its own.
     longer = {form[:-1] for form, t in toxic.items() if len(form) > 4 and form[0] == "^" and t >= 0.8 * toxic.get(form[:-1], t + t)}
@@ -255,41 +274,38 @@ class Judge:
             yield batch, scores
 
 
-def learn(docs: DataFrame, labelled: DataFrame, max_labelled: int) -> Judge:
-    """Learn from all texts of ``docs`` how letters follow each other, and from labelled ones which words are toxic."""
-    labelled = labelled.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
-    share = min(1.0, max_labelled / max(labelled.count(), 1))
-    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["doc_id"])
-    # Both have about max_labelled rows.
-    texts = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
-    totals = {r["toxic"]: r for r in texts.groupBy("toxic").count().collect()}
+def learn(docs: DataFrame, labelled: DataFrame) -> Judge:
+    """Learn from all texts of ``docs`` how letters follow each other and which words there are, and from all labelled ones which are toxic."""
+    labels = labelled.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = saved(docs.select("doc_id", "text").join(broadcast_if_small(labels.dropDuplicates(["doc_id"])), "doc_id").select("toxic", "text"), "labelled-texts")
+    totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if 1 not in totals:
         return Judge()
-    restorer = Restorer(trigram_counts(docs), word_counts(texts))
-    lexicon = learn_lexicon(texts, restorer)
+    restorer = Restorer(trigram_counts(docs), word_counts(docs))
+    words = saved(labelled_words(texts, restorer), "labelled-words")
+    lexicon = learn_lexicon(texts, words, restorer)
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(lexicon, restorer)
         for batch in batches:
-            found = [scorer.weights(text.as_py() or "") for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array([sum(map(bool, f)) for f in found], pa.int64()),
-                                              pa.array(list(map(len, found)), pa.int64())], names=["toxic", "hits", "words"])
+            found = [n if scorer.weigh(word) else 0 for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.int64()), batch["n"]], names=["toxic", "hits", "words"])
 
-    rate = {r["toxic"]: r["hits"] / max(r["words"], 1) for r in texts.select("text", F.col("toxic").cast("int").alias("toxic"))
-            .mapInArrow(hits, "toxic int, hits long, words long").groupBy("toxic").agg(F.sum("hits").alias("hits"), F.sum("words").alias("words")).collect()}
-    return Judge(restorer, lexicon, log(totals[1]["count"] / (totals[0]["count"] if 0 in totals else 1)), rate[1] - rate.get(0, 0.0))
+    rate = {r["toxic"]: r["hits"] / max(r["words"], 1) for r in words.mapInArrow(hits, "toxic int, hits long, words long")
+            .groupBy("toxic").agg(F.sum("hits").alias("hits"), F.sum("words").alias("words")).collect()}
+    return Judge(restorer, lexicon, log(totals[1] / totals.get(0, 1)), rate.get(1, 0.0) - rate.get(0, 0.0))
 
 
-def toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 10_000) -> DataFrame:
+def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text) from 0 to 1; higher is more likely toxic.
 
-    ``labelled`` (doc_id, toxic) names the documents to learn from; of more than
-    ``max_labelled``, about that many are taken by a hash of doc_id. The
-    character model counts all texts. Null and empty texts score as the share of
-    toxic labels has it. If no label is toxic, all texts score 0. Rows that
-    repeat a doc_id are scored one by one. Returns doc_id and score.
+    ``labelled`` (doc_id, toxic) names the documents to learn from, all of which
+    are read. The character model and the known words count all texts. Null and
+    empty texts score as the share of toxic labels has it. If no label is toxic,
+    all texts score 0. Rows that repeat a doc_id are scored one by one. Returns
+    doc_id and score.
     """
-    judge = learn(docs, labelled, max_labelled)
+    judge = learn(docs, labelled)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, scores in judge.scores(batches):
@@ -299,12 +315,12 @@ def toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 10_000) -
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double")
 
 
-def without_toxic(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3, max_labelled: int = 10_000) -> DataFrame:
+def without_toxic(docs: DataFrame, labelled: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that ``toxicity`` scores below ``threshold``, with all their columns.
 
     Each row is judged by its own text, whatever its doc_id.
     """
-    judge = learn(docs, labelled, max_labelled)
+    judge = learn(docs, labelled)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, scores in judge.scores(batches):

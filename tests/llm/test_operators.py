@@ -230,6 +230,14 @@ def test_toxicity_restores_disguised_words(spark, data_root):
     assert {r["score"] for r in toxicity.toxicity(rows(spark, ODD), labels.limit(0)).collect()} == {0.0}
 
 
+def test_toxicity_learns_from_every_label_and_every_text(spark):
+    # Made-up texts; the last has no label.
+    docs = spark.range(12_001).selectExpr("id AS doc_id", "if(id < 12000, concat('plain words ', id % 7), repeat('unlabelled ', 5)) AS text")
+    judge = toxicity.learn(docs, spark.range(12_000).selectExpr("id AS doc_id", "int(id < 30) AS toxic"))
+    assert judge.prior == pytest.approx(math.log(30 / 11_970))
+    assert set(judge.restorer.words) == {"plain", "words", "unlabelled"}
+
+
 def test_quality_of_held_out_text(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
