@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealflow import config
 from dealflow.functions import columns as X
 from dealflow.operators import clean as C
 from dealflow.operators import marts as M
@@ -274,3 +275,19 @@ def test_csv_extracts_load_like_parquet(spark, small_dir):
         g, w = blank_as_null(got), blank_as_null(want)
         assert g.count() == w.count()
         assert g.exceptAll(w).count() == 0 and w.exceptAll(g).count() == 0
+
+
+def test_vector_store_moves_no_embeddings(spark):
+    """Text, metadata and vector of a deal are made where its features are, without joins."""
+    numbers = {c: F.lit(1.0) for c in [*config.FEATURE_COLS, "fiscal_year", "deal_value_raw"]}
+    closed = spark.range(20).select(F.concat(F.lit("d"), "id").alias("opportunity_id"), F.when(F.col("id") < 15, F.col("id") % 2).alias("target_is_won")).withColumns(numbers)
+
+    def word_lengths(texts):
+        return np.array([[len(t), t.count(" ")] for t in texts])
+
+    for encoder in (None, word_lengths):
+        store = RT.vector_store(closed, encoder)
+        assert "Join" not in store._jdf.queryExecution().toString()
+        got = {r["opportunity_id"]: r for r in store.collect()}
+        assert {k: r["is_won"] for k, r in got.items()} == {f"d{i}": i % 2 for i in range(15)}
+        assert all(abs(sum(x * x for x in r["embedding"]) - 1) < 1e-5 and r["text"].startswith("Deal:") for r in got.values())
