@@ -200,6 +200,26 @@ def test_early_stopping_fits_each_search_once(spark, monkeypatch):
     assert kept == pytest.approx(refitted)
 
 
+def test_early_stopping_doubles_the_rounds_of_a_search(spark, monkeypatch):
+    fitted = []
+
+    class Search:
+        def __init__(self, cols, rounds, params):
+            self.rounds = rounds
+
+        def fit(self, train):
+            fitted.append(self.rounds)
+            return self.rounds
+
+    monkeypatch.setattr(MD, "make_pipeline", Search)
+    monkeypatch.setattr(MD, "validation_losses", lambda rounds, valid: [abs(r - 5.0) for r in range(1, rounds + 1)])
+    monkeypatch.setattr(MD, "first_trees", lambda model, rounds: rounds)
+    df = spark.createDataFrame([(1.0, 1), (0.0, 0)], "a double, target_is_won int")
+    result = MD.fit_early_stopping(df, df, ["a"], MD.config.GBT_PARAMS | {"max_rounds": 100, "patience": 2}, first_rounds=4)
+    assert fitted == [4, 8]
+    assert (result.model, result.best_round, len(result.losses)) == (5, 5, 7)
+
+
 def test_bucketed_upsert_is_order_free_and_idempotent(spark):
     rows = [("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), ("c", None, "n"), ("c", 1, "m"), ("b", 2, "zz")]
     df = spark.createDataFrame(rows, "k string, v int, s string")
