@@ -163,6 +163,25 @@ def test_neighbour_search_memory_does_not_grow_with_the_pairs():
     assert found.num_rows == 18_000 and peak < 100e6
 
 
+def test_neighbour_search_does_not_copy_the_vectors():
+    """The vectors of 10,000 deals take 15 MB; a task that holds them needs little more."""
+    vectors = np.random.default_rng(6).normal(size=(10_000, 384)).astype("float32")
+    vectors[7] = 0
+    embeddings = pa.FixedSizeListArray.from_arrays(vectors.ravel(), 384).cast(pa.list_(pa.float32()))
+    corpus = pa.table({"opportunity_id": [f"C{i:05d}" for i in range(10_000)], "embedding": embeddings,
+                       "is_won": pa.array([0, 1] * 5000, pa.int32())})
+    query = pa.table({"opportunity_id": ["Q"], "embedding": embeddings[3:4]})
+    tracemalloc.start()
+    try:
+        nearest = RT._block_kernel(3)(query, corpus)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert nearest["neighbour_id"][0].as_py() == "C00003" and peak < 12e6
+    distances = RT._block_kernel(10_000)(query, corpus).to_pandas().set_index("neighbour_id")["distance"]
+    assert len(distances) == 10_000 and distances["C00007"] == 1.0
+
+
 def test_equal_distances_are_ranked_by_id():
     """The rows hold the same numbers in other orders, so all are as far from a vector of ones."""
     rng = np.random.default_rng(2)
