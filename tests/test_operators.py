@@ -182,6 +182,26 @@ def test_neighbour_search_does_not_copy_the_vectors():
     assert len(distances) == 10_000 and distances["C00007"] == 1.0
 
 
+def test_text_model_gets_prompts_without_unpacking_them_all():
+    """3,000 prompts of 10,000 characters take 30 MB; only those sent together become Python strings."""
+    class Rows:
+        schema = T.StructType([T.StructField("prompt", T.StringType())])
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    batch = pa.RecordBatch.from_arrays([pa.array([f"{i:05d}" * 2000 for i in range(3000)])], names=["prompt"])
+    answer = RT.generate_responses(Rows(), lambda prompts: [prompt[:5] for prompt in prompts])
+    list(answer(iter([batch[:1]])))  # what is imported at the first call does not count
+    tracemalloc.start()
+    try:
+        replies = [reply for part in answer(iter([batch])) for reply in part["response"].to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert replies == [f"{i:05d}" for i in range(3000)] and peak < 5e6
+
+
 def test_equal_distances_are_ranked_by_id():
     """The rows hold the same numbers in other orders, so all are as far from a vector of ones."""
     rng = np.random.default_rng(2)
