@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dealflow.plans import gold, streams
+from dealflow.plans import gold, retrieval_jobs, streams
+from dealflow.session import shared_root
 from dealflow.sources.crm import read_raw
 from dealflow.streaming.activities import run_activity_summary_stream
 
@@ -38,3 +39,11 @@ def test_activity_stream_in_several_batches(spark, small_dir):
 
 def test_latest_prediction_stream_equals_batch(spark, small_dir):
     assert_same(streams.stream_latest_predictions(spark, small_dir), gold.latest_predictions(spark, small_dir))
+
+
+def test_stored_replies_leave_out_the_prompts(spark, small_dir):
+    before = set(glob.glob(f"{shared_root(spark).removeprefix('file:')}/dealflow/retrieval/*"))
+    assert retrieval_jobs.retrieval_batch_score(spark, small_dir).count() > 0
+    (new,) = set(glob.glob(f"{shared_root(spark).removeprefix('file:')}/dealflow/retrieval/*")) - before
+    columns = spark.read.parquet(f"{new}/replies").columns
+    assert "response" in columns and "prompt" not in columns
