@@ -4,54 +4,80 @@ Each deal keeps a small state: its scores at the latest time seen and the one
 before them. A batch may end between two scores of one time, or between a row and
 its repetition, so the latest time is judged again whenever more of it comes.
 The sink keeps every judgement under its batch, and the last one of a deal and
-time counts. A batch that runs again after a stop replaces its own output.
+time counts. A batch that runs again after a stop replaces its own output: a
+deal's state names the batch that changed it last and holds what was there before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dealflow import config
 from dealflow.functions import columns as X
 from dealflow.functions.frames import empty_frame
 from dealflow.sources.crm import RAW_SCHEMAS
-from dealflow.streaming.upsert import table_exists
+from dealflow.streaming.upsert import BUCKET, MARKER, finish_switches, read_buckets, replace_buckets, table_exists, with_bucket
 
+BUCKETS = 64
 #: Times travel as text of this form, which sorts like the times themselves.
 TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-SCORE = "scored_at string, number long, model_version string, win_probability double, top_negative_factors string"
-JUDGED = f"opportunity_id string, {SCORE}, previous_probability double, alert boolean"
-STATE = "latest string, before double, numbers array<long>, versions array<string>, probabilities array<double>, factors array<string>"
-COLUMNS = ["scored_at", "number", "model_version", "win_probability", "top_negative_factors"]
-
-
-def judge(scores: pd.DataFrame, before: float | None, low: float) -> pd.DataFrame:
-    """Distinct scores of one deal in order, each with the score before it and whether it is a fall below ``low``."""
-    scores = scores.sort_values(["scored_at", "number", "model_version", "win_probability", "top_negative_factors"], na_position="first")
-    scores = scores.drop_duplicates(["scored_at", "model_version"]).reset_index(drop=True)
-    scores["previous_probability"] = scores["win_probability"].shift(fill_value=before)
-    was_low = scores["previous_probability"] < low  # false for a first score
-    scores["alert"] = (scores["win_probability"] < low) & ~was_low
-    return scores
-
-
-def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    scores, latest, before = pd.concat(list(batches))[COLUMNS], "", float("nan")
-    if state.exists:
-        latest, before, *held = state.get
-        before = float("nan") if before is None else before
-        scores = pd.concat([pd.DataFrame({"scored_at": latest, **dict(zip(COLUMNS[1:], held, strict=True))}), scores])
-    # What was scored before the state's latest time has been judged for good.
-    judged = judge(scores[scores["scored_at"] >= latest], before, config.BAND_MEDIUM)
-    last = judged[judged["scored_at"] == judged["scored_at"].iloc[-1]]
-    state.update((last["scored_at"].iloc[0], last["previous_probability"].iloc[0], *(last[c].tolist() for c in COLUMNS[1:])))
-    judged.insert(0, "opportunity_id", key[0])
-    yield judged
+JUDGED = ("opportunity_id string, scored_at string, number long, model_version string, win_probability double, "
+          "top_negative_factors string, previous_probability double, alert boolean")
+#: A deal's latest time, its scores then, and the probability before them.
+HELD = ("struct<latest: string, before: double, scores: array<struct<number: bigint, model_version: string, "
+        "win_probability: double, top_negative_factors: string>>>")
+
+
+def judge(scores: DataFrame, held: DataFrame, low: float) -> DataFrame:
+    """Distinct scores of each deal, with the score before it and whether it is a fall below ``low``.
+
+    ``held`` (opportunity_id, held) is what the deals' states hold. Its scores are
+    judged again with the new ones; what is older has been judged for good.
+    """
+    again = held.select("opportunity_id", F.col("held.latest").alias("scored_at"), F.col("held.latest").alias("latest"),
+                        F.col("held.before").alias("before"), F.inline("held.scores"))
+    rows = scores.withColumns({"latest": F.lit(None).cast("string"), "before": F.lit(None).cast("double")}).unionByName(again)
+    deal = Window.partitionBy("opportunity_id")
+    rows = rows.withColumns({c: F.max(c).over(deal) for c in ("latest", "before")}).where("scored_at >= coalesce(latest, '')")
+    same = Window.partitionBy("opportunity_id", "scored_at", "model_version").orderBy("win_probability", "top_negative_factors")
+    rows = rows.withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
+    order = deal.orderBy("scored_at", "number", "model_version")
+    previous = F.when(F.row_number().over(order) == 1, F.col("before")).otherwise(F.lag("win_probability").over(order))
+    is_low, was_low = (F.coalesce(F.col(c) < low, F.lit(False)) for c in ("win_probability", "previous_probability"))
+    return rows.withColumn("previous_probability", previous).select(
+        "opportunity_id", "scored_at", "number", "model_version", "win_probability", "top_negative_factors",
+        "previous_probability", (is_low & ~was_low).alias("alert"))
+
+
+def latest_scores(judged: DataFrame) -> DataFrame:
+    """What each deal's state holds after its scores were ``judged``: opportunity_id, now."""
+    last = judged.withColumn("latest", F.max("scored_at").over(Window.partitionBy("opportunity_id"))).where("scored_at = latest")
+    return last.groupBy("opportunity_id").agg(
+        F.max("latest").alias("latest"), F.min_by("previous_probability", F.struct("number", "model_version")).alias("before"),
+        F.collect_list(F.struct("number", "model_version", "win_probability", "top_negative_factors")).alias("scores"),
+    ).select("opportunity_id", F.struct("latest", "before", "scores").cast(HELD).alias("now"))
+
+
+def judge_batch(spark: SparkSession, scores: DataFrame, batch_id: int, root: str) -> None:
+    """Write the judgements of one batch, then the states of its deals. Running a batch again changes nothing."""
+    states, staging, target = f"{root}/states", f"{root}/staging", f"{root}/judged/batch={batch_id}"
+    finish_switches(spark, states, staging)
+    touched = with_bucket(scores.select("opportunity_id"), "opportunity_id", BUCKETS).select(BUCKET).distinct()
+    schema = with_bucket(spark.range(0).select(
+        F.lit(None).cast("string").alias("opportunity_id"), F.lit(None).cast("long").alias("batch"),
+        F.lit(None).cast(HELD).alias("now"), F.lit(None).cast(HELD).alias("was")), "opportunity_id", BUCKETS).schema
+    stored = read_buckets(spark, states, touched, schema).withColumn("held", F.when(F.col("batch") < batch_id, F.col("now")).otherwise(F.col("was")))
+    judge(scores, stored.select("opportunity_id", "held"), config.BAND_MEDIUM).write.mode("overwrite").parquet(target)
+
+    none = F.lit(None).cast(HELD)
+    fresh = latest_scores(spark.read.schema(JUDGED).parquet(target)).select(
+        "opportunity_id", F.lit(batch_id).cast("long").alias("batch"), "now", none.alias("was"), none.alias("held"), F.lit(True).alias("_new"))
+    both = stored.select("opportunity_id", "batch", "now", "was", "held", F.lit(False).alias("_new")).unionByName(fresh)
+    merged = both.groupBy("opportunity_id").agg(
+        F.max_by(F.struct("batch", "now", "was"), "_new").alias("_state"), F.max("_new").alias("_new"), F.first("held", ignorenulls=True).alias("_held"))
+    content = merged.select("opportunity_id", "_state.batch", "_state.now", F.when(F.col("_new"), F.col("_held")).otherwise(F.col("_state.was")).alias("was"))
+    replace_buckets(spark, states, with_bucket(content, "opportunity_id", BUCKETS).drop(MARKER), touched, staging)
 
 
 def run_risk_alert_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,15 +90,14 @@ def run_risk_alert_stream(spark: SparkSession, source: str, root: str, max_files
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     scores = reader.parquet(source).select(
         X.norm_id("opportunity_id").alias("opportunity_id"), F.date_format("scored_at", TIME).alias("scored_at"),
-        X.model_version_number("model_version").alias("number"), "model_version", "win_probability", "top_negative_factors")
-    judged = scores.groupBy("opportunity_id").applyInPandasWithState(
-        _follow, JUDGED, STATE, "append", GroupStateTimeout.NoTimeout)
+        X.model_version_number("model_version").cast("long").alias("number"), "model_version",
+        F.nanvl("win_probability", F.lit(None).cast("double")).alias("win_probability"), "top_negative_factors")
     target = f"{root}/judged"
 
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        judge_batch(batch.sparkSession, batch, batch_id, root)
 
-    query = (judged.writeStream.foreachBatch(keep).option("checkpointLocation", f"{root}/checkpoint")
+    query = (scores.writeStream.foreachBatch(follow).option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if not table_exists(spark, target):

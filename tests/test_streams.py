@@ -12,6 +12,7 @@ from dealflow.plans import gold, retrieval_jobs, streams
 from dealflow.session import shared_root
 from dealflow.sources.crm import read_raw
 from dealflow.streaming.activities import run_activity_summary_stream
+from dealflow.streaming.alerts import judge_batch
 
 
 def assert_same(a, b):
@@ -41,6 +42,18 @@ def test_latest_prediction_stream_equals_batch(spark, small_dir):
     assert_same(streams.stream_latest_predictions(spark, small_dir), gold.latest_predictions(spark, small_dir))
 
 
+def test_an_alert_batch_can_run_again(spark, tmp_path):
+    columns = "opportunity_id string, scored_at string, number long, model_version string, win_probability double, top_negative_factors string"
+    first = spark.createDataFrame([("a", "1", 1, "v1", 0.7, "f"), ("b", "1", 1, "v1", 0.3, "f"), (None, "1", 1, "v1", None, "f")], columns)
+    second = spark.createDataFrame([("a", "2", 1, "v1", 0.2, "g"), ("a", "3", 1, "v1", 0.5, "g"), ("b", "2", 1, "v1", 0.1, "g")], columns)
+    judge_batch(spark, first, 0, str(tmp_path))
+    for _ in range(3):
+        judge_batch(spark, second, 1, str(tmp_path))
+        got = spark.read.parquet(f"{tmp_path}/judged/batch=1").where("alert").select("opportunity_id", "scored_at", "previous_probability")
+        # The latest time of each deal is judged again with what follows it.
+        assert sorted(tuple(r) for r in got.collect()) == [("a", "2", 0.7), ("b", "1", None)]
+
+
 def test_stored_replies_leave_out_the_prompts(spark, small_dir):
     before = set(glob.glob(f"{shared_root(spark).removeprefix('file:')}/dealflow/retrieval/*"))
     assert retrieval_jobs.retrieval_batch_score(spark, small_dir).count() > 0
