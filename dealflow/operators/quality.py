@@ -187,6 +187,11 @@ PUBLISHED_SUITE = [Check(t, k, c) for t, keys in PUBLISHED_KEYS.items() for k in
 ]
 
 
+def checked_columns(name: str) -> list[str]:
+    """The columns of a published table that its checks read."""
+    return list(dict.fromkeys([*(c.column for c in PUBLISHED_SUITE if c.table == name), *FOREIGN_KEYS.get(name, {})]))
+
+
 def check_foreign_keys(tables: dict[str, DataFrame], name: str, keys: dict[str, tuple[str, str]]) -> DataFrame:
     """Rows of one table whose keys name no parent, for all its foreign keys together.
 

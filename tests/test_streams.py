@@ -54,6 +54,10 @@ def test_an_alert_batch_can_run_again(spark, tmp_path):
         assert sorted(tuple(r) for r in got.collect()) == [("a", "2", 0.7), ("b", "1", None)]
 
 
+def test_deals_are_cleaned_once_for_all_marts(spark, small_dir):
+    assert not any("crm_opportunities.parquet" in path for path in gold.mart_quality_checks(spark, small_dir).inputFiles())
+
+
 def test_stored_replies_leave_out_the_prompts(spark, small_dir):
     before = set(glob.glob(f"{shared_root(spark).removeprefix('file:')}/dealflow/retrieval/*"))
     assert retrieval_jobs.retrieval_batch_score(spark, small_dir).count() > 0
