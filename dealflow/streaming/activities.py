@@ -36,12 +36,6 @@ BUCKETS = 64
 RAW_COLS = [f.name for f in RAW_SCHEMAS["crm_activities"].fields]
 
 
-def winner_rank() -> list:
-    """The cleaning layer's ranking, most significant first (greater wins, NULL lowest):
-    the valid activity date, then the raw values in table order."""
-    return [X.parse_date("activity_date")] + [F.col(c) for c in RAW_COLS]
-
-
 def _on(left: DataFrame, keys: DataFrame, col: str, how: str) -> DataFrame:
     """Semi or anti join on one key column, NULL matching NULL."""
     r = keys.select(F.col(col).alias("_k")).distinct()
@@ -59,14 +53,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, as_of: _dt.d
     touched_a = b.select(BUCKET).distinct()
     stored_a = read_buckets(spark, by_act, touched_a, b.schema)
     # One aggregation per activity id over the stored winners of the touched buckets and
-    # the batch: the winner is the greatest row under the cleaning order (max of a struct
-    # led by the sort values, NULL lowest, as in the cleaner); it also records whether the
-    # batch had the id and which deal the stored winner belonged to.
+    # the batch: the winner is the greatest row under the cleaning order (max of a struct of
+    # the valid activity date and the raw values in table order, NULL lowest, as in the
+    # cleaner); it also records whether the batch had the id and which deal the stored
+    # winner belonged to.
     both = stored_a.withColumn("_src", F.lit(0)).unionByName(b.withColumn("_src", F.lit(1)))
-    payload = [c for c in b.columns if c not in ("_aid", MARKER)]
+    payload = [*RAW_COLS, "_deal", BUCKET]
     winners = both.groupBy("_aid").agg(
-        F.max(F.struct(*[v.alias(f"_o{i}") for i, v in enumerate(winner_rank())],
-                       *[F.col(c) for c in payload])).alias("_b"),
+        F.max(F.struct(X.parse_date("activity_date").alias("_day"), *payload)).alias("_b"),
         F.max("_src").alias("_new"),
         F.max(F.when(F.col("_src") == 0, F.struct(F.col("_deal").alias("d")))).alias("_old"),
     ).select("_aid", *[F.col("_b").getField(c).alias(c) for c in payload], "_new", "_old")
@@ -90,7 +84,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, root: str, as_of: _dt.d
     current = spark.read.parquet(by_deal).where(F.col(MARKER).isNull()).join(
         F.broadcast(touched_d), BUCKET, "left_semi")
     current = _on(current, affected, "_deal", "left_semi")
-    fresh = deal_activity_summary(clean_activities(current.select(*RAW_COLS)), as_of)
+    fresh = deal_activity_summary(clean_activities(current.select(*RAW_COLS), unique=True), as_of)
     fresh = fresh.withColumn(BUCKET, bucket_of("opportunity_id", buckets))
     summary_schema = fresh.withColumn(MARKER, F.lit(None).cast("boolean")).schema
     stored_s = read_buckets(spark, summary, touched_d, summary_schema)

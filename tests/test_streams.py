@@ -8,11 +8,13 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dealflow.operators.clean import clean_activities
 from dealflow.plans import gold, retrieval_jobs, streams
 from dealflow.session import shared_root
 from dealflow.sources.crm import read_raw
 from dealflow.streaming.activities import run_activity_summary_stream
 from dealflow.streaming.alerts import judge_batch
+from dealflow.streaming.upsert import bucket_of, replace_buckets
 
 
 def assert_same(a, b):
@@ -42,6 +44,24 @@ def test_latest_prediction_stream_equals_batch(spark, small_dir):
     assert_same(streams.stream_latest_predictions(spark, small_dir), gold.latest_predictions(spark, small_dir))
 
 
+def test_rows_known_to_be_unique_are_cleaned_without_a_shuffle(spark, small_dir):
+    raw = read_raw(spark, small_dir, "crm_activities").withColumn("activity_id", F.upper(F.trim("activity_id")))
+    raw = raw.dropDuplicates(["activity_id"]).localCheckpoint()
+    cleaned = clean_activities(raw, unique=True)
+    assert "Exchange" not in cleaned._jdf.queryExecution().executedPlan().toString()
+    assert_same(cleaned.drop("_loaded_at"), clean_activities(raw).drop("_loaded_at"))
+
+
+def test_a_new_table_is_written_only_once(spark, tmp_path):
+    rows = spark.range(100).withColumn("_bucket", bucket_of("id", 4))
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+    before = sum(s.getBytesWritten() for s in written.getAllStatistics())
+    replace_buckets(spark, f"{tmp_path}/table", rows, rows.select("_bucket").distinct(), f"{tmp_path}/staging")
+    files = glob.glob(f"{tmp_path}/table/_bucket=*/*.parquet")
+    assert spark.read.parquet(f"{tmp_path}/table").where("_marker IS NULL").count() == 100
+    assert sum(s.getBytesWritten() for s in written.getAllStatistics()) - before < 1.5 * sum(map(os.path.getsize, files))
+
+
 def test_an_alert_batch_can_run_again(spark, tmp_path):
     columns = "opportunity_id string, scored_at string, number long, model_version string, win_probability double, top_negative_factors string"
     first = spark.createDataFrame([("a", "1", 1, "v1", 0.7, "f"), ("b", "1", 1, "v1", 0.3, "f"), (None, "1", 1, "v1", None, "f")], columns)
